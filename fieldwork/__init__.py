@@ -15,4 +15,12 @@ Sub-packages:
   DataFrame.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "operators", "models", "sources", "streaming", "plans"]
+
+# Functions handed to Spark (pandas functions, stateful stream functions) are
+# serialised with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

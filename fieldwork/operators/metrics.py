@@ -86,13 +86,18 @@ def multiclass_log_loss(scored: DataFrame, weights: DataFrame | None = None, by:
 
 
 def confusion_matrix(scored: DataFrame, classes: list[int], by: str = "model_tag") -> DataFrame:
-    """``(by, label, pred_label, n)`` over the full class x class grid, zeros included.
+    """``(by, label, pred_label, n)`` over the full class x class grid, zeros included."""
+    counts = scored.groupBy(by, "label", "pred_label").agg(F.count(F.lit(1)).alias("n"))
+    return full_grid(counts, classes, by)
+
+
+def full_grid(counts: DataFrame, classes: list[int], by: str = "model_tag") -> DataFrame:
+    """Spread ``(by, label, pred_label, n)`` counts over every class pair of each model, zeros included.
 
     The grid is generated per model by exploding a literal array, not by a join.
     """
-    counts = scored.groupBy(by, "label", "pred_label").agg(F.count(F.lit(1)).alias("n"))
     grid = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("pred_label")) for a in classes for b in classes])
-    cells = scored.select(by).distinct().select(by, F.explode(grid).alias("_c")).select(
+    cells = counts.select(by).distinct().select(by, F.explode(grid).alias("_c")).select(
         by, F.col("_c.label").alias("label"), F.col("_c.pred_label").alias("pred_label")
     )
     return cells.join(counts, [by, "label", "pred_label"], "left").select(
