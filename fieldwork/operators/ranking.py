@@ -5,6 +5,11 @@ rows are range-partitioned on the order key instead, each partition is sorted,
 partition sizes are summed into offsets (one row per partition, broadcast back)
 and every row's rank is its partition offset plus its place in the partition.
 The work is one range shuffle, whatever the data size.
+
+The range-partitioned rows are written once to the shared checkpoint folder and
+both the offsets and the ranks are read from those files. Computing them twice
+could sample different range bounds (shuffle input order is not fixed), and a
+lost executor must not change a row's rank.
 """
 
 from __future__ import annotations
@@ -13,6 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fieldwork.operators.joins import sized_broadcast
+from fieldwork.session import checkpointed
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -34,7 +42,7 @@ def global_rank(df: DataFrame, order: Sequence[str], out: str = "idx", partition
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = checkpointed(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -65,12 +73,13 @@ def rank_within(df: DataFrame, group: str, order: Sequence[str], out: str = "ran
 
     A plain ``Window.partitionBy(group)`` would put a whole class in one task; a
     global rank over ``(group, *order)`` minus the group's first position spreads
-    every group over many tasks. The group-start table has one row per group.
+    every group over many tasks. The group-start table has one row per group; it
+    is broadcast only when small (a few classes), else joined by key.
     """
     ranked = global_rank(df, [group, *order], out="_g")
     starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
     return (
-        ranked.join(F.broadcast(starts), group)
+        ranked.join(sized_broadcast(starts), group)
         .withColumn(out, F.col("_g") - F.col("_start"))
         .drop("_g", "_start")
     )
