@@ -5,6 +5,8 @@ A window is one flat array: all steps of channel 0, then channel 1, and so on.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, functions as F
 
 CHANNELS = 3
@@ -52,15 +54,23 @@ def _sum(arr: Column) -> Column:
 
 
 def channel_summary(values: Column | str, c: int, steps: int = STEPS) -> list[Column]:
-    """Mean, population deviation, range, mean absolute step and lag-1 autocorrelation of channel ``c``."""
+    """Mean, population deviation, range, mean absolute step and lag-1 autocorrelation of channel ``c``.
+
+    Centred sums are expanded (``sum((x - m)^2) = sum(x^2) - n m^2`` and the like) so
+    no per-element function refers to the mean, keeping every sum a single pass.
+    """
     s = channel(values, c, steps)
-    mean = _sum(s) / steps
-    ss = F.aggregate(s, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    total = _sum(s)
+    mean = total / steps
+    squares = F.aggregate(s, F.lit(0.0), lambda acc, x: acc + x * x)
+    ss = F.greatest(squares - total * mean, F.lit(0.0))
     std = F.sqrt(ss / steps)
     rng = F.array_max(s) - F.array_min(s)
     head, tail = F.slice(s, 1, steps - 1), F.slice(s, 2, steps - 1)
     step = _sum(F.zip_with(tail, head, lambda b, a: F.abs(b - a))) / (steps - 1)
-    cross = _sum(F.zip_with(head, tail, lambda a, b: (a - mean) * (b - mean)))
+    products = _sum(F.zip_with(head, tail, lambda a, b: a * b))
+    first, last = F.get(s, 0), F.get(s, steps - 1)
+    cross = products - mean * ((total - last) + (total - first)) + (steps - 1) * mean * mean
     lag1 = F.when(ss == 0, F.lit(0.0)).otherwise(cross / ss)
     return [mean, std, rng, step, lag1]
 
@@ -74,3 +84,35 @@ def argmax_position(probs: Column | str) -> Column:
     """0-based position of the largest value, the first one winning ties."""
     p = _col(probs)
     return F.array_position(p, F.array_max(p)) - 1
+
+
+def _wave(w: float, fn):
+    def term(x: Column, k: Column) -> Column:
+        return x * fn(k * w)
+
+    return term
+
+
+def spectral_power(values: Column | str, c: int, bins=range(1, 13), steps: int = STEPS) -> list[Column]:
+    """``log(1 + |DFT_f|^2)`` of channel ``c`` with its mean removed, for each frequency bin ``f``.
+
+    ``sum((x - m) cos(k w)) = sum(x cos(k w)) - m sum(cos(k w))``; the second sum is a
+    constant, so each bin is one pass over the channel in generated code.
+    """
+    s = channel(values, c, steps)
+    mean = _sum(s) / steps
+    t = F.sequence(F.lit(0), F.lit(steps - 1))
+    out = []
+    for f in bins:
+        w = 2.0 * math.pi * f / steps
+        cos_sum = sum(math.cos(k * w) for k in range(steps))
+        sin_sum = sum(math.sin(k * w) for k in range(steps))
+        re = _sum(F.zip_with(s, t, _wave(w, F.cos))) - mean * cos_sum
+        im = _sum(F.zip_with(s, t, _wave(w, F.sin))) - mean * sin_sum
+        out.append(F.log1p(re * re + im * im))
+    return out
+
+
+def window_spectra(values: Column | str, channels: int = CHANNELS, bins=range(1, 13), steps: int = STEPS) -> Column:
+    """Spectral power of every channel for ``bins``, channel by channel, as one array."""
+    return F.array(*[p for c in range(channels) for p in spectral_power(values, c, bins, steps)])

@@ -11,6 +11,7 @@ from fieldwork.functions.signals import (
     has_shape,
     to_sequence,
     window_features,
+    window_spectra,
 )
 
 N_CLASSES = 9
@@ -113,6 +114,18 @@ def sequence_features(clean: DataFrame, channels: int = CHANNELS, steps: int = S
     return clean.select("sample_id", window_features("channel_values", channels, steps).alias("features"))
 
 
+def model_features(clean: DataFrame, channels: int = CHANNELS, steps: int = STEPS) -> DataFrame:
+    """``(sample_id, features)`` for the activity classifier: the fifteen channel summaries
+    followed by the spectral power of frequency bins 1..12 of each channel, since the
+    activity shows in a window's dominant frequency more than in its summaries."""
+    return clean.select(
+        "sample_id",
+        F.concat(
+            window_features("channel_values", channels, steps), window_spectra("channel_values", channels, steps=steps)
+        ).alias("features"),
+    )
+
+
 def samples_from_matrix(cells: DataFrame) -> DataFrame:
     """Feature-major cells ``(feature_idx, sample_id, value)`` to one row per sample.
 

@@ -52,7 +52,7 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     outcome = _fit_with_validation(fit_round, evaluate, max_rounds=20, patience=100, target=0.1)
     folder = run_folder(spark, "recommender_training")
-    outcome.best_model.write().save(f"{folder}/best_model")
+    RM.save(outcome.best_model, f"{folder}/best_model")
     history = spark.createDataFrame(outcome.history, HISTORY_SCHEMA)
     return write_report(history, f"{folder}/history", ["epoch"])
 
