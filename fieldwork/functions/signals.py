@@ -5,9 +5,11 @@ A window is one flat array: all steps of channel 0, then channel 1, and so on.
 
 from __future__ import annotations
 
-import math
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 CHANNELS = 3
 STEPS = 151
@@ -86,33 +88,24 @@ def argmax_position(probs: Column | str) -> Column:
     return F.array_position(p, F.array_max(p)) - 1
 
 
-def _wave(w: float, fn):
-    def term(x: Column, k: Column) -> Column:
-        return x * fn(k * w)
-
-    return term
+def window_spectra(values: Column | str, channels: int = CHANNELS, bins=range(1, 13), steps: int = STEPS) -> Column:
+    """``log(1 + |DFT_f|^2)`` of every channel (mean removed) for frequency ``bins``, channel by channel.
 
+    A vectorised pandas function: each Arrow batch of windows becomes one
+    ``(rows, channels, steps)`` array and one FFT call. Rows must have the full
+    length (filter with ``has_shape`` first).
+    """
+    picked = list(bins)
 
-def spectral_power(values: Column | str, c: int, bins=range(1, 13), steps: int = STEPS) -> list[Column]:
-    """``log(1 + |DFT_f|^2)`` of channel ``c`` with its mean removed, for each frequency bin ``f``.
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def spectra(col: pd.Series) -> pd.Series:
+        if len(col) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(col.to_numpy()).astype(np.float64).reshape(len(col), channels, steps)
+        x = x - x.mean(axis=2, keepdims=True)
+        power = np.abs(np.fft.rfft(x, axis=2)[:, :, picked]) ** 2
+        return pd.Series(list(np.log1p(power).reshape(len(col), -1)))
 
-    ``sum((x - m) cos(k w)) = sum(x cos(k w)) - m sum(cos(k w))``; the second sum is a
-    constant, so each bin is one pass over the channel in generated code.
-    """
-    s = channel(values, c, steps)
-    mean = _sum(s) / steps
-    t = F.sequence(F.lit(0), F.lit(steps - 1))
-    out = []
-    for f in bins:
-        w = 2.0 * math.pi * f / steps
-        cos_sum = sum(math.cos(k * w) for k in range(steps))
-        sin_sum = sum(math.sin(k * w) for k in range(steps))
-        re = _sum(F.zip_with(s, t, _wave(w, F.cos))) - mean * cos_sum
-        im = _sum(F.zip_with(s, t, _wave(w, F.sin))) - mean * sin_sum
-        out.append(F.log1p(re * re + im * im))
-    return out
+    return spectra(_col(values))
 
 
-def window_spectra(values: Column | str, channels: int = CHANNELS, bins=range(1, 13), steps: int = STEPS) -> Column:
-    """Spectral power of every channel for ``bins``, channel by channel, as one array."""
-    return F.array(*[p for c in range(channels) for p in spectral_power(values, c, bins, steps)])

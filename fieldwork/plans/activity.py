@@ -84,3 +84,45 @@ def activity_classification_report(spark: SparkSession, tables_dir: str) -> Data
         acc.alias("accuracy"),
     )
     return write_report(full, f"{folder}/report", ["label"])
+
+
+def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the activity model, save it with its channel statistics, reload both and score
+    the held-out windows with the original and the reloaded pair side by side.
+
+    ``same`` is true when the reloaded model gives the same class and probabilities.
+    """
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    windows, labels = _inputs(spark, tables_dir)
+    folder = run_folder(spark, "activity_model")
+    kept = SG.clean_windows(windows).join(SG.usable_labels(labels), "sample_id")
+    parts = stratified_split(kept.select("sample_id", "label"), "label", "sample_id", 0.15, 42)
+    stats = SG.channel_stats(kept)
+
+    def rows_with(statistics):
+        z = SG.standardize_channels(kept, statistics).select("sample_id", F.col("z").alias("channel_values"))
+        return SM.training_rows(SG.model_features(z), kept, balanced_weights(kept)).join(
+            parts.select("sample_id", "part"), "sample_id"
+        )
+
+    model = SM.fit(checkpointed(rows_with(stats)).where(F.col("part") == "train"))
+    model.write().save(f"{folder}/model")
+    stats.write.parquet(f"{folder}/channel_stats")
+
+    reloaded = LogisticRegressionModel.load(f"{folder}/model")
+    reloaded_stats = spark.read.parquet(f"{folder}/channel_stats")
+    first = SM.predict(model, rows_with(stats).where(F.col("part") == "test"))
+    second = SM.predict(reloaded, rows_with(reloaded_stats).where(F.col("part") == "test"))
+    both = first.join(
+        second.select("sample_id", F.col("probs").alias("_p2"), F.col("pred_label").alias("reloaded_pred_label")),
+        "sample_id",
+    )
+    diff = F.aggregate(F.zip_with("probs", "_p2", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda acc, x: F.greatest(acc, x))
+    return both.select(
+        "sample_id",
+        "label",
+        "pred_label",
+        "reloaded_pred_label",
+        ((F.col("pred_label") == F.col("reloaded_pred_label")) & (diff <= 1e-12)).alias("same"),
+    )

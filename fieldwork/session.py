@@ -64,4 +64,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     re-read of the saved files rather than a replay of the whole plan.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: the eager checkpoint counts the rows and then writes them, and
+    # the write should read the cached rows instead of running the plan again.
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
