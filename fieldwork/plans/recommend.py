@@ -41,9 +41,10 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = RM.split_cells(_rated(spark, tables_dir))
     split.train.persist()
     split.hidden.persist()
+    base = RM.baseline(split.train)
 
     def fit_round(epoch, _previous):
-        return RM.fit_als(split.train, 50, 0.1, max_iter=epoch)
+        return RM.fit_als(split.train, 50, 0.1, max_iter=epoch, base=base)
 
     def evaluate(model):
         train = RM.mse(RM.predict_cells(model, split.train, split.train_mean)).first()[0]
