@@ -13,13 +13,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from fieldwork.functions.signals import argmax_position
+from fieldwork.operators.joins import cached_broadcast
 
 
 def training_rows(features: DataFrame, labels: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """``(sample_id, label, class_idx, features vector, weight)`` ready for MLlib."""
     rows = features.join(labels.select("sample_id", "label"), "sample_id")
     if weights is not None:
-        rows = rows.join(F.broadcast(weights.select("label", "weight")), "label", "left")
+        rows = rows.join(cached_broadcast(weights.select("label", "weight")), "label", "left")
         rows = rows.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     else:
         rows = rows.withColumn("weight", F.lit(1.0))

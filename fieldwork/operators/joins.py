@@ -17,3 +17,12 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cached_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``sized_broadcast`` of ``df`` cached first, so the size check and the join compute it once.
+
+    For small sides derived from a full pass over large data (class tables,
+    vocabularies, per-label quotas), where counting them uncached would repeat the pass.
+    """
+    return sized_broadcast(df.persist(), max_rows)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fieldwork.functions.signals import argmax_position
+from fieldwork.operators.joins import cached_broadcast
 
 EPS = 1e-7
 
@@ -74,7 +75,7 @@ def multiclass_log_loss(scored: DataFrame, weights: DataFrame | None = None, by:
     p = _clip(F.get(F.col("probs"), F.col("label") - 1))
     rows = scored.withColumn("_nll", -F.log(p))
     if weights is not None:
-        rows = rows.join(F.broadcast(weights.select("label", F.col("weight").alias("_w"))), "label", "left")
+        rows = rows.join(cached_broadcast(weights.select("label", F.col("weight").alias("_w"))), "label", "left")
         w = F.coalesce(F.col("_w"), F.lit(1.0))
     else:
         w = F.lit(1.0)

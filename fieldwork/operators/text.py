@@ -1,9 +1,9 @@
 """Corpus selection, vocabularies and bag-of-words features for labelled reviews.
 
 Vocabularies are DataFrames ``(token, token_id, ...)``. A capped vocabulary holds
-at most ``max_tokens`` rows, a proven bound, so it is broadcast to the token rows;
-the documents themselves are never shuffled again after de-duplication, because
-every later step keeps their partitioning on ``review_id``.
+at most ``max_tokens`` rows, so the side of a token join that carries it is counted
+and then broadcast, and the token rows keep their partitioning on ``review_id``.
+An uncapped vocabulary beyond the broadcast limit is joined by a shuffle instead.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fieldwork.functions.text import ngrams, tokenize
+from fieldwork.operators.joins import cached_broadcast
 from fieldwork.operators.ranking import global_rank
 
 PAD = ""
@@ -37,14 +38,14 @@ def labelled_reviews(reviews: DataFrame, excluded=("unsup",)) -> DataFrame:
     """Distinct reviews outside ``excluded`` with label = sorted position of the class name.
 
     With the two review classes that gives neg = 0 and pos = 1. The class list is a
-    tiny aggregate (one row per class), attached by broadcast.
+    tiny aggregate (one row per class), attached by a size-checked broadcast.
     """
     kept = distinct_reviews(exclude_classes(reviews, excluded))
     classes = kept.select("class_name").distinct()
     numbered = classes.withColumn(
         "label", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("int")
     )
-    return kept.join(F.broadcast(numbered), "class_name").select(
+    return kept.join(cached_broadcast(numbered), "class_name").select(
         "review_id", "split", "class_name", "label", "text"
     )
 
@@ -143,13 +144,14 @@ def idf_weights(train_docs: DataFrame, vocab: DataFrame, dialect: str = "ascii")
     return unknown.unionByName(kept)
 
 
-def _lookup(tokens: DataFrame, vocab: DataFrame, unknown_id: int) -> DataFrame:
-    """Attach ``token_id`` to token rows; unknown tokens get ``unknown_id``.
+def _vocab_side(vocab: DataFrame, *cols) -> DataFrame:
+    """The vocabulary columns a token join needs, broadcast once their row count is checked."""
+    return cached_broadcast(vocab.select(*cols))
 
-    The vocabulary is capped, so it is broadcast and the token rows keep their
-    partitioning on the document key.
-    """
-    ids = F.broadcast(vocab.select("token", "token_id"))
+
+def _lookup(tokens: DataFrame, vocab: DataFrame, unknown_id: int) -> DataFrame:
+    """Attach ``token_id`` to token rows; unknown tokens get ``unknown_id``."""
+    ids = _vocab_side(vocab, "token", "token_id")
     return tokens.join(ids, "token", "left").withColumn(
         "token_id", F.coalesce(F.col("token_id"), F.lit(unknown_id)).cast("int")
     )
@@ -161,7 +163,7 @@ def encode(docs: DataFrame, vocab_int: DataFrame, dialect: str = "ascii", key: s
     Documents without tokens keep an empty list.
     """
     toks = docs.select(key, F.posexplode_outer(tokenize("text", dialect)).alias("position", "token"))
-    ids = F.broadcast(vocab_int.select("token", "token_id"))
+    ids = _vocab_side(vocab_int, "token", "token_id")
     looked = toks.join(ids, "token", "left").withColumn(
         "token_id",
         F.when(F.col("position").isNotNull(), F.coalesce(F.col("token_id"), F.lit(1))).cast("int"),
@@ -177,7 +179,7 @@ def encode(docs: DataFrame, vocab_int: DataFrame, dialect: str = "ascii", key: s
 def decode(encoded: DataFrame, vocab_int: DataFrame, key: str = "review_id") -> DataFrame:
     """``(key, decoded)``: ids back to space-joined tokens; 0 gives ``''``, unknown ids ``[UNK]``."""
     ids = encoded.select(key, F.posexplode_outer("token_ids").alias("position", "token_id"))
-    toks = F.broadcast(vocab_int.select(F.col("token_id").alias("_id"), F.col("token").alias("_tok")))
+    toks = _vocab_side(vocab_int, F.col("token_id").alias("_id"), F.col("token").alias("_tok"))
     looked = ids.join(toks, ids["token_id"] == toks["_id"], "left").withColumn(
         "word",
         F.when(F.col("token_id") == 0, F.lit(PAD)).otherwise(F.coalesce(F.col("_tok"), F.lit(UNKNOWN))),
@@ -208,13 +210,13 @@ def term_frequencies(docs: DataFrame, vocab: DataFrame, dialect: str = "ascii",
 def tf_idf(docs: DataFrame, idf: DataFrame, dialect: str = "ascii", key: str = "review_id") -> DataFrame:
     """``(key, token_id, tf, weight)`` with weight = raw count times idf, not normalised."""
     tf = term_frequencies(docs, idf, dialect, key)
-    weights = F.broadcast(idf.select("token_id", "idf"))
+    weights = _vocab_side(idf, "token_id", "idf")
     return tf.join(weights, "token_id").select(key, "token_id", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 def top_terms(weighted: DataFrame, idf: DataFrame, n: int = 5, key: str = "review_id") -> DataFrame:
     """The ``n`` highest-weighted known terms per document, ties by token ascending."""
-    named = weighted.where(F.col("token_id") != 0).join(F.broadcast(idf.select("token_id", "token")), "token_id")
+    named = weighted.where(F.col("token_id") != 0).join(_vocab_side(idf, "token_id", "token"), "token_id")
     order = Window.partitionBy(key).orderBy(F.desc("weight"), F.asc("token"))
     return (
         named.withColumn("rank", F.row_number().over(order).cast("int"))

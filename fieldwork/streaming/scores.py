@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fieldwork.functions.signals import argmax_position
+from fieldwork.operators.joins import cached_broadcast
 from fieldwork.operators.metrics import full_grid
 from fieldwork.operators.signals import usable_labels
 from fieldwork.streaming.sink import batch_writer, read_batches
@@ -54,7 +55,7 @@ def start(
     spark: SparkSession, source: str, schema, labels: DataFrame, checkpoint: str, out_dir: str, max_files: int = 1
 ) -> StreamingQuery:
     """Start tracking the scores arriving in ``source`` against the static ``labels`` table."""
-    usable = F.broadcast(usable_labels(labels))
+    usable = cached_broadcast(usable_labels(labels))
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
