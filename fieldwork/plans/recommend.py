@@ -81,7 +81,7 @@ def movie_recommendation_report(spark: SparkSession, tables_dir: str) -> DataFra
     error = RM.mse(RM.predict_cells(best, all_cells, split.train_mean)).select(F.col("mse").alias("error"))
     user_factors, movie_factors = RM.factors(best, split)
     wanted = user_factors.join(requested.select("user_id"), "user_id", "left_semi")
-    recs = top_n_unseen(wanted, movie_factors, rated.select("user_id", "movie_id"), 5)
+    recs = top_n_unseen(wanted, movie_factors, all_cells.select("user_id", "movie_id"), 5)
     titles = RT.attach_titles(RT.candidate_movies(ratings), table(spark, tables_dir, "movies"))
     report = recommendation_table(requested, recs, titles, 5, global_error=error)
     written = write_report(report, f"{folder}/report", ["position"])
