@@ -84,5 +84,5 @@ def movie_recommendation_report(spark: SparkSession, tables_dir: str) -> DataFra
     recs = top_n_unseen(wanted, movie_factors, all_cells.select("user_id", "movie_id"), 5)
     titles = RT.attach_titles(RT.candidate_movies(ratings), table(spark, tables_dir, "movies"))
     report = recommendation_table(requested, recs, titles, 5, global_error=error)
-    written = write_report(report, f"{folder}/report", ["position"])
+    written = write_report(report, f"{folder}/report", ["position"], single_file=None)
     return written.drop("position")
