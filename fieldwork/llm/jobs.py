@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldwork.llm import bpe, chat_format, chat_layouts, contamination, html_text, language, line_dedup, near_duplicates, token_files, url_filter
+from fieldwork.llm import bpe, chat_format, chat_layouts, contamination, html_text, language, line_dedup, near_duplicates, token_files, url_filter, vector_search
 from fieldwork.session import run_folder, table
 
 # Hosts and paths with a fixed verdict, whatever terms their URLs hold.
@@ -117,3 +117,14 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat others of the corpus."""
     return line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches, by inner product, of every hundredth embedding among all others.
+
+    Components are scaled to whole numbers, so scores are exact.
+    """
+    rows = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 1024)).alias("vector"))
+    return vector_search.top_inner_products(scaled, "vec_id % 100 = 0")
