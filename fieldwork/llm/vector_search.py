@@ -127,7 +127,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, vec_id: s
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """Each row in one block of its own kind, once for every block of the other kind."""
         block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).alias(own)
-        return rows.select("id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).cast("long").alias(other))
+        return rows.select("id", "vector", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
     queries = dealt(clean.where("asks"), "query_block", query_blocks, "data_block", data_blocks).withColumn("asks", F.lit(True))
     data = dealt(clean, "data_block", data_blocks, "query_block", query_blocks).withColumn("asks", F.lit(False))
