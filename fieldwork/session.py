@@ -32,19 +32,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a fresh folder is made and
-    registered as the checkpoint folder, so later calls agree on it.
+    A local session that names none gets a fresh folder, which stays its checkpoint
+    folder. A session on a cluster has to name shared storage.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    made = tempfile.mkdtemp(prefix="fieldwork-")
-    spark.sparkContext.setCheckpointDir(made)
-    spark.conf.set("spark.checkpoint.dir", made)
-    return made
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwork-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
