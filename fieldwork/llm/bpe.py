@@ -19,7 +19,7 @@ _OUT, _GONE = -1, -2
 # Places of one merge from which on arrays are faster than a loop.
 _MANY = 24
 # Texts are encoded about so many characters at a time; each batch replays all merges once.
-_SLICE_CHARS = 3_000_000
+_SLICE_CHARS = 1_500_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

@@ -40,15 +40,16 @@ def _checksum(stars: DataFrame) -> tuple:
 def linked_groups(places: DataFrame, may_match: Callable[[Column, Column], Column], verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the links between ids that share a bucket: (id, component) for linked ids.
 
-    ``places`` has bucket, rank, id and about, a struct. ``may_match`` rules out pairs by
-    their two structs, and ``verified`` gets distinct pairs (a, b) and returns the links.
+    ``places`` has bucket, about and id, all integers. ``may_match`` rules out pairs by
+    their two values of about, and ``verified`` gets distinct pairs (a, b) and returns the
+    links.
 
     A bucket of many similar members has a number of pairs that grows with the square of
-    its size. Therefore each bucket is first compared with its member of the lowest rank
-    only. What this leaves in different groups is then compared with each other, which loses
+    its size. Therefore each bucket is first compared with its member of the smallest
+    ``about`` only. What this leaves in different groups is then compared with each other, which loses
     no link between groups, while a bucket of near copies costs about one pair for each copy.
     """
-    in_order = Window.partitionBy("bucket").orderBy("rank", "id")
+    in_order = Window.partitionBy("bucket").orderBy("about", "id")
     lead = F.first(F.struct("id", "about")).over(in_order)
     members = places.withColumn("lead", lead).withColumn("previous", F.lag("id").over(in_order))
     members = saved(members.where((F.col("id") != F.col("lead.id")) & (F.col("id") != F.col("previous"))).select("bucket", "id", "about", "lead"), "links")

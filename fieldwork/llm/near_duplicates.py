@@ -20,8 +20,9 @@ from fieldwork.llm.spans import byte_slices, mixed
 # Counters for how common shingles are. Several shingles share one, which may put a rare
 # shingle later in the order but never changes what is found.
 COUNTERS = 1 << 18
-# Sets are cut into so many parts by hash; their sizes bound the number of common shingles.
-PARTS = 16
+# Sets are cut into so many parts by the first bits of a hash; the parts' sizes bound the
+# number of common shingles. Unrelated sets of up to some thousand shingles differ enough.
+PART_BITS = 8
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -78,7 +79,7 @@ def _prefixes(texts: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                     seen.add(name)
                     order = np.argsort(counts[(own % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
                     firsts.append(own[order[: n - -(-percent * n // 100) + 1]].astype(np.int64))
-                    parts.append(np.bincount((own >> np.uint64(60)).astype(np.int64), minlength=PARTS).astype(np.int32))
+                    parts.append(np.bincount((own >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype(np.int32))
                 arrays = [pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), *arrays], names=names)
 
@@ -119,20 +120,27 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, "set long, shingles array<long>").join(wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
+def _place(at: Column, n: Column) -> Column:
+    """A shingle's place in its set and the size of the set in one number, so that less is shuffled."""
+    return F.shiftleft(at.cast("long"), 32) + n
+
+
 def _may_match(x: Column, y: Column, percent: int) -> Column:
     """Whether two sets that share a shingle at these places can be similar enough.
 
     Their sizes have to be close. At most the shorter beginning, the shingle itself and the
     shorter end are common to both.
     """
-    close = F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent
-    common = F.least(x["at"], y["at"]) + 1 + F.least(x["n"] - 1 - x["at"], y["n"] - 1 - y["at"])
-    return close & (common * (100 + percent) >= (x["n"] + y["n"]) * percent)
+    (at_x, n_x), (at_y, n_y) = [(F.shiftright(place, 32), place.bitwiseAND(F.lit((1 << 32) - 1))) for place in (x, y)]
+    close = F.least(n_x, n_y) * 100 >= F.greatest(n_x, n_y) * percent
+    common = F.least(at_x, at_y) + 1 + F.least(n_x - 1 - at_x, n_y - 1 - at_y)
+    return close & (common * (100 + percent) >= (n_x + n_y) * percent)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the distinct pairs (a, b) of sets, those that are similar enough."""
-    about = sets.where(F.col("parts").isNotNull()).select("set", "n", "parts").dropDuplicates(["set"])
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    about = sets.where(F.col("parts").isNotNull()).select("set", "n", "parts").join(ends, "set", "left_semi").dropDuplicates(["set"])
     a = about.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
     b = about.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
     common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
@@ -160,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     sets = saved(_prefixes(texts, size, percent, _shingle_counts(texts, size)), "near_duplicates")
 
     places = sets.where(F.col("first").isNotNull()).select("set", "n", F.posexplode("first").alias("at", "shingle"))
-    places = places.select(F.col("shingle").alias("bucket"), F.col("at").alias("rank"), F.col("set").alias("id"), F.struct("n", "at").alias("about"))
+    places = places.select(F.col("shingle").alias("bucket"), F.col("set").alias("id"), _place(F.col("at"), F.col("n")).alias("about"))
     groups = linked_groups(places, lambda x, y: _may_match(x, y, percent), lambda pairs: _verified(pairs, sets, texts, size, percent))
     rows = sets.select("doc_id", "n", "set").join(groups.withColumnRenamed("id", "set"), "set", "left")
     rows = rows.withColumn("group", F.coalesce("component", "set"))
