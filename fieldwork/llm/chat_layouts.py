@@ -15,7 +15,8 @@ class Layout(NamedTuple):
 
     ``turns`` lists (role, field) for records with one field for each turn; a role of the
     form ``=field`` is read from that field. ``each`` names an array of turns instead, whose
-    elements have the fields that ``turns`` names. Fields in ``optional`` may be null.
+    elements have the fields that ``turns`` names. Fields in ``optional`` may be null, and
+    a table may lack them if the layout has others.
     """
 
     turns: tuple[tuple[str, str], ...]
@@ -27,6 +28,10 @@ class Layout(NamedTuple):
         names = {f for role, field in self.turns for f in (field, role[1:] if role[0] == "=" else field)}
         return {f"{self.each}[].{n}" if self.each else n for n in names}
 
+    def fits(self, present: set[str]) -> bool:
+        """Whether a table with these field paths can hold records in this layout."""
+        return (self.paths() - set(self.optional) or self.paths()) <= present
+
 
 LAYOUTS = {
     "turn rows": Layout((("=role", "text"),), optional=("role", "text")),
@@ -61,8 +66,8 @@ def _fingerprints(layout: Layout) -> list[str]:
     return [fingerprint(needed | set(some)) for n in range(len(layout.optional) + 1) for some in combinations(layout.optional, n)]
 
 
-def _turns(layout: Layout) -> Column:
-    """A record's turns as an array of (part, role, text)."""
+def _turns(layout: Layout, present: set[str]) -> Column:
+    """A record's turns as an array of (part, role, text), from the fields that the table has."""
 
     def turn(part: Column, role: str, field: str, source) -> Column:
         name = source(role[1:]).cast("string") if role[0] == "=" else F.lit(role)
@@ -71,7 +76,7 @@ def _turns(layout: Layout) -> Column:
     if layout.each:
         ((role, field),) = layout.turns
         return F.transform(layout.each, lambda x, i: turn(i, role, field, lambda name: x[name]))
-    own = F.array(*[turn(F.lit(i), role, field, F.col) for i, (role, field) in enumerate(layout.turns)])
+    own = F.array(*[turn(F.lit(i), role, field, F.col) for i, (role, field) in enumerate(layout.turns) if field in present])
     return own if len(layout.turns) == 1 else F.filter(own, lambda t: t["text"].isNotNull())
 
 
@@ -86,13 +91,13 @@ def canonical_turns(records: DataFrame, conv_id: str = "conv_id", turn: str | No
     found; so does one with an empty list of turns.
     """
     present = field_paths(records.schema)
-    usable = {name: layout for name, layout in LAYOUTS.items() if layout.paths() <= present}
-    known = sorted(set().union(*[layout.paths() for layout in usable.values()]))
+    usable = {name: layout for name, layout in LAYOUTS.items() if layout.fits(present)}
+    known = sorted(set().union(*[layout.paths() for layout in usable.values()]) & present)
     filled = [F.when(F.col(p.split("[]")[0]).isNotNull(), F.lit(p)) for p in known]
     mark = F.sha2(F.concat_ws(",", *filled), 256)
     turns = F.lit(None).cast("array<struct<part:bigint,role:string,text:string>>")
     for layout in reversed(usable.values()):
-        turns = F.when(mark.isin(_fingerprints(layout)), _turns(layout)).otherwise(turns)
+        turns = F.when(mark.isin(_fingerprints(layout)), _turns(layout, present)).otherwise(turns)
     order = F.col(turn).cast("long") if turn else F.lit(0).cast("long")
     rows = records.select(F.col(conv_id).alias("conv_id"), order.alias("turn"), F.explode_outer(turns).alias("found"))
     role = F.lower(F.coalesce("found.role", F.lit("")))

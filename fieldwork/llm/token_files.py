@@ -10,6 +10,7 @@ block in its part, and ``doc_ids`` with ``counts`` gives the documents' bounds i
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -58,18 +59,29 @@ def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PieceIds:
+def _encoder(definition: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """One encoder for each Python worker, so its tasks share the pieces met so far."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
 
-    return PieceIds(encode)
+    in_pieces = PieceIds(encode)
+
+    def encode_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Strings of special tokens are found before a text is split, so such texts are encoded whole.
+        whole = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if any(s in t for s in special)}
+        ids, bounds = in_pieces(["" if i in whole else t for i, t in enumerate(texts)] if whole else texts)
+        if whole:
+            parts = [np.array(whole[i], np.uint32) if i in whole else ids[bounds[i] : bounds[i + 1]] for i in range(len(texts))]
+            ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        return ids, bounds
+
+    return encode_texts
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, vocabulary: int, text: str = "text", doc_id: str = "doc_id") -> None:
@@ -78,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ``tokenizer_file`` is a byte-level BPE definition of the tokenizers library, read on the
     driver and sent to the tasks. Documents are ordered by id; a null id comes first, and
     rows that repeat an id stand side by side, ordered by a hash of the text. Null and empty
-    texts hold the end id alone. Other columns of ``docs`` are ignored.
+    texts hold the end id alone. The string of a special token becomes that token's id. Other columns of ``docs`` are ignored.
     """
     definition = Path(tokenizer_file).read_text()
     bits = bits_for(vocabulary)
