@@ -59,9 +59,12 @@ def channel_summary(values: Column | str, c: int, steps: int = STEPS) -> list[Co
     """Mean, population deviation, range, mean absolute step and lag-1 autocorrelation of channel ``c``.
 
     Centred sums are expanded (``sum((x - m)^2) = sum(x^2) - n m^2`` and the like) so
-    no per-element function refers to the mean, keeping every sum a single pass.
+    no per-element function refers to the mean, keeping every sum a single pass. Values
+    are taken relative to the channel's first one, which keeps these sums precise and those
+    of a constant channel zero.
     """
-    s = channel(values, c, steps)
+    base = F.get(_col(values), F.lit(c * steps))
+    s = F.transform(channel(values, c, steps), lambda x: x - base)
     total = _sum(s)
     mean = total / steps
     squares = F.aggregate(s, F.lit(0.0), lambda acc, x: acc + x * x)
@@ -74,7 +77,7 @@ def channel_summary(values: Column | str, c: int, steps: int = STEPS) -> list[Co
     first, last = F.get(s, 0), F.get(s, steps - 1)
     cross = products - mean * ((total - last) + (total - first)) + (steps - 1) * mean * mean
     lag1 = F.when(ss == 0, F.lit(0.0)).otherwise(cross / ss)
-    return [mean, std, rng, step, lag1]
+    return [mean + base, std, rng, step, lag1]
 
 
 def window_features(values: Column | str, channels: int = CHANNELS, steps: int = STEPS) -> Column:

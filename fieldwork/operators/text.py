@@ -35,19 +35,10 @@ def exclude_classes(reviews: DataFrame, names=("unsup",)) -> DataFrame:
 
 
 def labelled_reviews(reviews: DataFrame, excluded=("unsup",)) -> DataFrame:
-    """Distinct reviews outside ``excluded`` with label = sorted position of the class name.
-
-    With the two review classes that gives neg = 0 and pos = 1. The class list is a
-    tiny aggregate (one row per class), attached by a size-checked broadcast.
-    """
+    """Distinct reviews outside ``excluded`` with label 0 for neg, 1 for pos and null for other classes."""
+    label = F.create_map(*[F.lit(x) for pair in zip(LABELLED_CLASSES, range(2)) for x in pair])[F.col("class_name")]
     kept = distinct_reviews(exclude_classes(reviews, excluded))
-    classes = kept.select("class_name").distinct()
-    numbered = classes.withColumn(
-        "label", (F.row_number().over(Window.orderBy("class_name")) - 1).cast("int")
-    )
-    return kept.join(cached_broadcast(numbered), "class_name").select(
-        "review_id", "split", "class_name", "label", "text"
-    )
+    return kept.select("review_id", "split", "class_name", label.cast("int").alias("label"), "text")
 
 
 def training_text(reviews: DataFrame) -> DataFrame:

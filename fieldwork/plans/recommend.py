@@ -51,7 +51,7 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         val = RM.mse(RM.predict_cells(model, split.hidden, split.train_mean)).first()[0]
         return train, val
 
-    outcome = _fit_with_validation(fit_round, evaluate, max_rounds=20, patience=100, target=0.1)
+    outcome = _fit_with_validation(fit_round, evaluate, patience=100, target=0.1)
     folder = run_folder(spark, "recommender_training")
     RM.save(outcome.best_model, f"{folder}/best_model")
     history = spark.createDataFrame(outcome.history, HISTORY_SCHEMA)
@@ -62,7 +62,8 @@ def movie_recommendation_report(spark: SparkSession, tables_dir: str) -> DataFra
     """Sweep, keep the best model, and report five unseen titles plus its error for each requested user.
 
     Writes the sweep summary, the unknown requested users and the report under one
-    run folder. Movies with no training rating have no factors and are not offered.
+    run folder. Users and movies without a rating in the training cells have no factors of
+    their own; they count as average ones, so every rated movie can be recommended.
     """
     ratings = table(spark, tables_dir, "ratings")
     rated = RT.observed(RT.interaction_matrix(ratings))
@@ -80,9 +81,13 @@ def movie_recommendation_report(spark: SparkSession, tables_dir: str) -> DataFra
     all_cells = split.train.unionByName(split.hidden)
     error = RM.mse(RM.predict_cells(best, all_cells, split.train_mean)).select(F.col("mse").alias("error"))
     user_factors, movie_factors = RM.factors(best, split)
-    wanted = user_factors.join(requested.select("user_id"), "user_id", "left_semi")
-    recs = top_n_unseen(wanted, movie_factors, all_cells.select("user_id", "movie_id"), 5)
+    none = F.array_repeat(F.lit(0.0), best.als.rank)
+    wanted = requested.select("user_id").distinct().join(user_factors, "user_id", "left")
+    wanted = wanted.withColumn("factors", F.coalesce("factors", F.concat(none, F.array(F.lit(1.0)))))
+    offered = RT.candidate_movies(ratings).select("movie_id").join(movie_factors, "movie_id", "left")
+    offered = offered.withColumn("factors", F.coalesce("factors", F.concat(none, F.array(F.lit(0.0)))))
+    recs = top_n_unseen(wanted, offered, all_cells.select("user_id", "movie_id"), 5)
     titles = RT.attach_titles(RT.candidate_movies(ratings), table(spark, tables_dir, "movies"))
     report = recommendation_table(requested, recs, titles, 5, global_error=error)
-    written = write_report(report, f"{folder}/report", ["position"], single_file=None)
+    written = write_report(report, f"{folder}/report", ["position"], single_file=False)
     return written.drop("position")

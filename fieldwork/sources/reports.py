@@ -11,9 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# Rows up to which a size-decided report is written as one file.
-SINGLE_FILE_MAX_ROWS = 1_000_000
-
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -29,17 +26,13 @@ def read_report(spark, path: str, schema) -> DataFrame:
     return spark.read.csv(path, schema=schema, multiLine=True, **CSV_OPTIONS)
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[str], single_file: bool | None = True) -> DataFrame:
+def write_report(df: DataFrame, path: str, order_by: Sequence[str], single_file: bool = True) -> DataFrame:
     """Write ``df`` ordered by ``order_by`` as CSV and return the rows read back from the file.
 
     ``single_file=True`` gives one CSV; the sort then runs in one task, so keep it for
-    reports whose size is bounded, such as one row per run. ``None`` decides by size:
-    one file up to ``SINGLE_FILE_MAX_ROWS`` rows, else globally sorted part files
-    written in parallel (read back in order as one table).
+    reports whose size is bounded, such as one row per run. Otherwise globally sorted
+    part files are written in parallel (read back in order as one table).
     """
-    if single_file is None:
-        df = df.persist()
-        single_file = df.limit(SINGLE_FILE_MAX_ROWS + 1).count() <= SINGLE_FILE_MAX_ROWS
     out = df.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
@@ -48,8 +41,11 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str], single_file:
 
 
 def write_reports_by(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Write one CSV folder per value of ``keys`` (``<key>=<value>/``) and read the rows back."""
-    df.repartition(*keys).sortWithinPartitions(*keys, *order_by).write.mode("errorifexists").partitionBy(
+    """Write one CSV folder per value of ``keys`` (``<key>=<value>/``) and read the rows back.
+
+    Every task writes its own sorted file into each folder, so a frequent key is no bottleneck.
+    """
+    df.sortWithinPartitions(*keys, *order_by).write.mode("errorifexists").partitionBy(
         *keys
     ).csv(path, **CSV_OPTIONS)
     spark = df.sparkSession

@@ -2,6 +2,7 @@
 the sweep has one row per configuration, and the report recommends only unrated movies."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,10 +53,12 @@ def test_report_recommends_unrated_distinct(spark, sf001, rated):
     report = P.movie_recommendation_report(spark, sf001)
     movies = table(spark, sf001, "movies")
     rows = report.collect()
+    titles = [m.title for m in movies.collect()]
+    dup_titles = {t for t, n in Counter(titles).items() if n > 1}
     assert len({r.mse for r in rows}) == 1
     for r in rows:
         recs = [x for x in (r.rec_1, r.rec_2, r.rec_3, r.rec_4, r.rec_5) if x != "N/A"]
-        assert len(recs) == len(set(recs)) or any(recs.count(t) > 1 for t in recs)
+        assert all(recs.count(t) == 1 or t in dup_titles for t in recs)
     seen_titles = (
         rated.join(report.select("user_id"), "user_id")
         .join(movies, "movie_id")
@@ -65,8 +68,6 @@ def test_report_recommends_unrated_distinct(spark, sf001, rated):
     by_user = {}
     for s in seen_titles:
         by_user.setdefault(s.user_id, set()).add(s.title)
-    titles = {m.title for m in movies.collect()}
-    dup_titles = {t for t in titles if sum(1 for m in movies.collect() if m.title == t) > 1}
     for r in rows:
         for t in (r.rec_1, r.rec_2, r.rec_3, r.rec_4, r.rec_5):
             if t in by_user.get(r.user_id, set()):

@@ -32,8 +32,7 @@ def test_single_file_round_trip(spark):
     pd.testing.assert_frame_equal(back.sort_values("position").reset_index(drop=True), want, check_dtype=False)
 
 
-def test_size_decided_report_splits_large_output_in_order(spark, monkeypatch):
-    monkeypatch.setattr(reports, "SINGLE_FILE_MAX_ROWS", 10)
+def test_growing_report_is_written_as_sorted_parts(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(4)
     path = os.path.join(tempfile.mkdtemp(prefix="report-"), "many")
     # Tiny data would otherwise be merged into one sorted partition.
@@ -41,7 +40,7 @@ def test_size_decided_report_splits_large_output_in_order(spark, monkeypatch):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        reports.write_report(df, path, ["position"], single_file=None)
+        reports.write_report(df, path, ["position"], single_file=False)
     finally:
         spark.conf.set(key, before)
     files = _parts(path)
