@@ -67,4 +67,5 @@ def linked_groups(places: DataFrame, may_match: Callable[[Column, Column], Colum
     once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") > F.col("y.id"))
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group")) & once & may_match(F.col("x.about"), F.col("y.about")))
     rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    return connected_components(links.unionByName(verified(rest)))
+    stars = groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(stars.unionByName(verified(rest)))
