@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -12,6 +13,17 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 UNSHOWN = set("button datalist head iframe math noscript object option script select style svg template textarea title".split())
 # A new one of these ends an open paragraph.
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+# What else a new element ends: open elements of the first tags, unless one of the second was opened inside them.
+_CELL, _TERM = (("td", "th"), ("table", "tr")), (("dd", "dt"), ("dl",))
+CLOSES = {tag: (("p",), tuple(CLOSES_PARAGRAPH - {"p"})) for tag in CLOSES_PARAGRAPH} | {
+    "dd": _TERM,
+    "dt": _TERM,
+    "li": (("li",), ("ol", "ul")),
+    "option": (("option",), ("datalist", "select")),
+    "td": _CELL,
+    "th": _CELL,
+    "tr": (("tr",), ("table",)),
+}
 ANCESTOR_TAGS = "a article aside blockquote body dd details div dl figure footer form h1 h2 h3 header li main nav p pre section table ul".split()
 # Words in class, id or role attributes, by what they say about an element.
 HINTS = {
@@ -45,6 +57,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, frozenset[int], bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in open
         self.parts: list[str] = []
         self.linked = 0
         self.around: frozenset[int] = frozenset()
@@ -63,26 +76,23 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def _close_from(self, at: int) -> None:
+        for tag, _, _ in self.open[at:]:
+            self.places[tag].pop()
         del self.open[at:]
 
-    def _find(self, tag: str, within: set[str] | None = None) -> int:
-        """Where the innermost open ``tag`` stands, or -1; one of ``within`` ends the search."""
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[k][0] == tag:
-                return k
-            if within and self.open[k][0] in within:
-                return -1
-        return -1
+    def _innermost(self, tags: tuple[str, ...]) -> int:
+        """Where the innermost open element of ``tags`` stands, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
         if tag in VOID:
             return
-        if tag in CLOSES_PARAGRAPH and (at := self._find("p", CLOSES_PARAGRAPH - {"p"})) >= 0:
-            self._close_from(at)
-        if tag == "li" and (at := self._find("li", {"ul", "ol"})) >= 0:
-            self._close_from(at)
+        if tag in CLOSES:
+            ended, within = CLOSES[tag]
+            if (at := self._innermost(ended)) >= 0 and at > self._innermost(within):
+                self._close_from(at)
         around, unshown = self.open[-1][1:] if self.open else (frozenset(), False)
         own = {FEATURE[f"in {tag}"]} if f"in {tag}" in FEATURE else set()
         for name, value in attrs:
@@ -90,6 +100,7 @@ class _Blocks(HTMLParser):
                 own |= {FEATURE[_HINT_OF[w]] for w in re.split(r"[^a-z]+", value.lower()) if w in _HINT_OF}
             elif name == "hidden" or name == "style" and value and re.search(r"display\s*:\s*none", value):
                 own.add(FEATURE["hint notice"])
+        self.places[tag].append(len(self.open))
         self.open.append((tag, around | own if own - around else around, unshown or tag in UNSHOWN))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,7 +109,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        if (at := self._find(tag)) >= 0:
+        if (at := self._innermost((tag,))) >= 0:
             self._close_from(at)
 
     def handle_data(self, data: str) -> None:

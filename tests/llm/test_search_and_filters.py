@@ -7,6 +7,7 @@ import numpy as np
 
 from fieldwork.llm import html_text, language, url_filter, vector_search
 from fieldwork.llm.labelled_pages import labelled_pages
+from fieldwork.llm.page_blocks import FEATURE, page_blocks
 
 
 def test_best_inner_products_equal_a_full_scan(spark):
@@ -92,6 +93,20 @@ def test_article_without_its_surroundings(spark):
     assert found[2] == found[3] == ""
 
 
+def test_long_lists_without_end_tags_end_with_their_parent():
+    options = "<select>" + "<option>Country" * 300 + "</select>"
+    cells = "<aside><table>" + "<tr><td>Cell<td>Next" * 300 + "</table></aside>"
+    terms = "<aside><dl>" + "<dt>Term<dd>Meaning" * 300 + "</dl></aside>"
+    wrapped = "<aside>" + "<div>Open" * 300 + "</aside>"
+    for before in (options, cells, terms, wrapped):
+        last = page_blocks(f"<main>{before}<p>The article.</p></main>")[-1]
+        assert last.text == "The article."
+        assert FEATURE["in main"] in last.features
+        assert not {FEATURE["in aside"], FEATURE["in dd"], FEATURE["in table"]} & set(last.features)
+    nested = page_blocks("<table><tr><td><table><tr><td>Inner</table>Outer<td>Next</table>After")
+    assert [(b.text, FEATURE["in table"] in b.features) for b in nested] == [("Inner", True), ("Outer", True), ("Next", True), ("After", False)]
+
+
 def test_tagger_on_pages_it_has_not_seen():
     tagger = html_text.fit_block_tagger()
     found = expected = wrong = 0
