@@ -90,6 +90,21 @@ def predict(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarr
     return names, score, ~known | (score < model.threshold)
 
 
+def _threshold(right: np.ndarray, share: float) -> float:
+    """The score below which about ``share`` of all right answers lie, given the scores of some.
+
+    A small share of a small sample is less than one row. So the tail is taken from the
+    lowest tenth, or ten rows: there, log-odds thin out exponentially. One more step is
+    added to those seen, which keeps the threshold low while there are few rows.
+    """
+    if not len(right):
+        return 0.0
+    odds = np.sort(np.log(np.maximum(right, 1e-12)) - np.log(np.maximum(1 - right, 1e-12)))
+    n = min(len(odds), max(10, len(odds) // 10))
+    step = ((odds[n - 1] - odds[:n]).sum() + 1) / n
+    return float(1 / (1 + np.exp(step * np.log(max(1.0, n / len(odds) / share)) - odds[n - 1])))
+
+
 def _sample(docs: DataFrame, text: str, lang: str, doc_id: str, per_language: int) -> list[tuple[str, int, np.ndarray, np.ndarray]]:
     """(language, hash, buckets, weights) of up to ``per_language`` texts of each language.
 
@@ -128,7 +143,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     """Fit the model on up to ``per_language`` labelled rows of each language.
 
     Every fifth sampled row is held back for calibration. ``rejected_share`` is the share of
-    right answers among these that rejection may cost. Rows whose id, text or language is
+    right answers that rejection may cost, as estimated from these. Rows whose id, text or language is
     null are not learned from. Without labelled rows the model knows no language and
     answers ``und`` for every text.
     """
@@ -168,9 +183,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     loss = lambda t: -(wanted * np.log(np.maximum(_softmax(logits / t), 1e-30))).sum(axis=1).mean()
     temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
     chances = _softmax(logits / temperature)
-    right = np.sort(chances.max(axis=1)[chances.argmax(axis=1) == truth])
-    at = int(rejected_share * (len(right) + 1))
-    return LanguageModel(languages, scores, bias, temperature, float(right[at - 1]) if at else 0.0)
+    right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
+    return LanguageModel(languages, scores, bias, temperature, _threshold(right, rejected_share))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from fieldwork.llm import html_text, language, url_filter, vector_search
 from fieldwork.llm.labelled_pages import labelled_pages
@@ -75,6 +76,15 @@ def test_languages_of_unseen_texts(spark):
     assert found == {1: ("und", True), 2: ("und", True), 3: ("und", True), 4: ("aa", False)}
 
 
+@pytest.mark.parametrize("rows", [60, 300, 3000])
+def test_unknown_language_is_rejected_at_every_size(spark, rows):
+    schema = "doc_id long, text string, lang string"
+    model = language.fit_language_model(spark.createDataFrame(made_up_languages(rows, 1), schema))
+    known = [text for _, text, _ in made_up_languages(1000, 2)]
+    assert language.predict(model, known)[2].mean() <= 0.02
+    assert language.predict(model, ["zovy prex waff " * n for n in range(2, 20)])[2].all()
+
+
 def test_model_without_labelled_rows_knows_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     found = language.identify_languages(docs, language.fit_language_model(docs)).first()
