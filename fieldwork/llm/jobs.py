@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldwork.llm import bpe, chat_format, chat_layouts, contamination, html_text, language, line_dedup, near_duplicates, token_files, url_filter, vector_search
+from fieldwork.llm import bpe, chat_format, chat_layouts, contamination, exact_copies, hard_negatives, html_text, language, line_dedup, near_duplicates, token_files, url_filter, vector_search
 from fieldwork.session import run_folder, table
 
 # Hosts and paths with a fixed verdict, whatever terms their URLs hold.
@@ -119,12 +119,30 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
-def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten best matches, by inner product, of every hundredth embedding among all others.
+def _whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
+    """``rows`` with a column ``vector``: the components times ``scale``, rounded down, so that scores are exact.
 
-    Components are scaled to whole numbers, so scores are exact.
+    Rows without an embedding, or with a component that is null or not finite, are left out.
     """
-    rows = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 1024)).alias("vector"))
-    return vector_search.top_inner_products(scaled, "vec_id % 100 = 0")
+    return rows.where(finite).withColumn("vector", F.transform("embedding", lambda x: F.floor(x * scale)))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches, by inner product, of every hundredth embedding among all others."""
+    rows = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_inner_products(_whole_vectors(rows, 1024).select("vec_id", "vector"), "vec_id % 100 = 0")
+
+
+def embedding_hard_negatives(rows: DataFrame) -> DataFrame:
+    """For every hundredth embedding and its five best matches of the same label, the rows of other labels that come closest.
+
+    ``rows`` has vec_id, label and embedding.
+    """
+    return hard_negatives.hard_negatives(_whole_vectors(rows, 256), "vec_id % 100 = 0")
+
+
+def exact_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are the same but for white space, and which one of them stays."""
+    return exact_copies.exact_copies(table(spark, tables_dir, "documents"))
