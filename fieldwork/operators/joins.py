@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# Rows up to which a dimension table is shipped to every task instead of shuffled.
+# A dimension table is shipped to every task up to this many rows and bytes, and shuffled beyond.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, BinaryType, StructType, ArrayType)):
+        return F.aggregate(value, F.lit(0), lambda total, x: total + F.coalesce(_bytes(x, kind.elementType), F.lit(0)).cast("int"))
+    return 8 * F.size(value) if isinstance(kind, ArrayType) else F.lit(8)
 
-    The count is one cheap aggregate over the small side. Beyond the limit the join
-    stays a shuffle join, which adaptive execution may still turn into a broadcast
-    from the measured sizes, and whose skewed keys it splits.
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes; reads no more rows than that."""
+    width = sum((F.coalesce(_bytes(df[f"`{f.name}`"], f.dataType), F.lit(0)).cast("long") for f in df.schema), F.lit(0))
+    rows, size = df.select(width.alias("width")).limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum("width")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it is small by ``is_small``, else ``df`` unchanged.
+
+    Beyond the limits the join stays a shuffle join, which adaptive execution may still
+    turn into a broadcast from the measured sizes, and whose skewed keys it splits.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def cached_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
