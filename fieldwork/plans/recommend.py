@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fieldwork.functions.ratings import clip01, rescale
 from fieldwork.models import recommender as RM
 from fieldwork.models.validation import HISTORY_SCHEMA, fit_with_validation as _fit_with_validation
 from fieldwork.operators import ratings as RT
-from fieldwork.operators.recommend import top_n_unseen
+from fieldwork.operators.joins import sized_broadcast
+from fieldwork.operators.recommend import popularity_rank, top_n_unseen
 from fieldwork.operators.report import recommendation_table
-from fieldwork.session import run_folder, table
-from fieldwork.sources.reports import write_report
+from fieldwork.operators.similarity import similar_movies as _similar_movies
+from fieldwork.operators.splits import ordered_split
+from fieldwork.session import checkpointed, run_folder, table
+from fieldwork.sources.reports import write_report, write_reports_by
 
 RANKS = (50, 75, 100)
 REGS = (0.05, 0.1)
@@ -58,36 +64,132 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_report(history, f"{folder}/history", ["epoch"])
 
 
+def _unseen(model: RM.RatingModel, ids: tuple[DataFrame, DataFrame], users: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each user's five best movies by ``model`` that are not among the user's ``rated`` cells.
+
+    ``ids`` are the model's users and movies with their numbers. Users and movies that it
+    has no factors for count as average ones, so every movie can be recommended.
+    """
+    wanted = RM.factors_or_average(users.select("user_id").distinct(), RM.user_factors(model, ids[0]), model.als.rank, 1.0)
+    offered = RM.factors_or_average(movies.select("movie_id"), RM.movie_factors(model, ids[1]), model.als.rank, 0.0)
+    return top_n_unseen(wanted, offered, rated.select("user_id", "movie_id"), 5)
+
+
+class _Reports:
+    """What the recommendation reports of several models share: a sweep, the requested users, and titles."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, folder: str):
+        ratings = table(spark, tables_dir, "ratings")
+        self.split = RM.split_cells(RT.observed(RT.interaction_matrix(ratings)))
+        self.rows, self.models = RM.sweep(self.split, RANKS, REGS)
+        write_report(spark.createDataFrame(self.rows, RM.SWEEP_SCHEMA), f"{folder}/sweep_summary", ["k", "reg"])
+        users, requests = RT.rated_users(ratings), table(spark, tables_dir, "report_requests")
+        RT.unknown_requested_users(requests, users).write.parquet(f"{folder}/unknown_users")
+        self.requested = RT.select_requested_users(requests, users)
+        self.movies = RT.candidate_movies(ratings)
+        self.titles = RT.attach_titles(self.movies, table(spark, tables_dir, "movies"))
+
+    def report(self, config: tuple[int, float]) -> DataFrame:
+        """Five unseen titles for each requested user by one model of the sweep, and its error over all rated cells."""
+        model, split = self.models[config], self.split
+        cells = split.train.unionByName(split.hidden)
+        error = RM.mse(RM.predict_cells(model, cells, split.train_mean)).select(F.col("mse").alias("error"))
+        recs = _unseen(model, (split.users, split.movies), self.requested, self.movies, cells)
+        return recommendation_table(self.requested, recs, self.titles, 5, global_error=error)
+
+
 def movie_recommendation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sweep, keep the best model, and report five unseen titles plus its error for each requested user.
 
     Writes the sweep summary, the unknown requested users and the report under one
-    run folder. Users and movies without a rating in the training cells have no factors of
-    their own; they count as average ones, so every rated movie can be recommended.
+    run folder.
     """
-    ratings = table(spark, tables_dir, "ratings")
-    rated = RT.observed(RT.interaction_matrix(ratings))
     folder = run_folder(spark, "movie_recommendations")
-    split = RM.split_cells(rated)
-    rows, models = RM.sweep(split, RANKS, REGS)
-    write_report(spark.createDataFrame(rows, RM.SWEEP_SCHEMA), f"{folder}/sweep_summary", ["k", "reg"])
-    best = models[RM.best_config(rows)]
-
-    users = RT.rated_users(ratings)
-    requests = table(spark, tables_dir, "report_requests")
-    RT.unknown_requested_users(requests, users).write.parquet(f"{folder}/unknown_users")
-    requested = RT.select_requested_users(requests, users)
-
-    all_cells = split.train.unionByName(split.hidden)
-    error = RM.mse(RM.predict_cells(best, all_cells, split.train_mean)).select(F.col("mse").alias("error"))
-    user_factors, movie_factors = RM.factors(best, split)
-    none = F.array_repeat(F.lit(0.0), best.als.rank)
-    wanted = requested.select("user_id").distinct().join(user_factors, "user_id", "left")
-    wanted = wanted.withColumn("factors", F.coalesce("factors", F.concat(none, F.array(F.lit(1.0)))))
-    offered = RT.candidate_movies(ratings).select("movie_id").join(movie_factors, "movie_id", "left")
-    offered = offered.withColumn("factors", F.coalesce("factors", F.concat(none, F.array(F.lit(0.0)))))
-    recs = top_n_unseen(wanted, offered, all_cells.select("user_id", "movie_id"), 5)
-    titles = RT.attach_titles(RT.candidate_movies(ratings), table(spark, tables_dir, "movies"))
-    report = recommendation_table(requested, recs, titles, 5, global_error=error)
-    written = write_report(report, f"{folder}/report", ["position"], single_file=False)
-    return written.drop("position")
+    reports = _Reports(spark, tables_dir, folder)
+    report = reports.report(RM.best_config(reports.rows))
+    return write_report(report, f"{folder}/report", ["position"], single_file=False).drop("position")
+
+
+def recommendation_report_per_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommendation report once for each latent size, by the best model of that size.
+
+    Writes one folder of CSV files for each k, the winning configurations, the sweep
+    summary and the unknown requested users under one run folder.
+    """
+    folder = run_folder(spark, "recommendations_per_k")
+    reports = _Reports(spark, tables_dir, folder)
+    winners = [RM.best_config([row for row in reports.rows if row[0] == k]) for k in RANKS]
+    write_report(spark.createDataFrame(winners, "k int, reg double"), f"{folder}/winners", ["k"])
+    every = [reports.report(config).withColumn("k", F.lit(config[0])) for config in winners]
+    written = write_reports_by(reduce(DataFrame.unionByName, every), f"{folder}/reports", ["k"], ["position"])
+    return written.select("k", *[c for c in written.columns if c not in ("k", "position")])
+
+
+def recommend_for_new_users(spark: SparkSession, tables_dir: str, share: float = 0.8, rank: int = 50, reg: float = 0.1) -> DataFrame:
+    """Five unseen movies for every user that the rating model was not fitted to.
+
+    The first ``share`` of the users by id are fitted. The others get factors from their own
+    ratings while those of the movies stay fixed, so the model need not be trained again
+    when users join. Their mean squared error on rated cells is written beside the result.
+    ``score`` is the predicted value before it is clipped to 0..1.
+    """
+    cells = checkpointed(RT.interaction_matrix(table(spark, tables_dir, "ratings")))
+    parts = checkpointed(ordered_split(cells.select("user_id").distinct(), "user_id", share))
+    rated = RT.observed(cells)
+    fitted = rated.join(parts.where(F.col("part") == "train"), "user_id", "left_semi")
+    new_users = parts.where(F.col("part") == "val").select("user_id")
+    own = rated.join(new_users, "user_id", "left_semi")
+
+    _, movies, train = RM.index_cells(fitted)
+    model = RM.fit_als(checkpointed(train), rank, reg)
+    known = checkpointed(RM.movie_factors(model, movies))
+    levels, factors = (checkpointed(part) for part in RM.fold_in_users(model, own, known, reg))
+    users = RM.factors_or_average(new_users, factors, rank, 1.0)
+    offered = RM.factors_or_average(cells.select("movie_id").distinct(), known, rank, 0.0)
+    level = F.coalesce("level", F.lit(model.mean))
+
+    folder = run_folder(spark, "new_users")
+    scored = RT.predict_ratings(own, users, offered).join(levels, "user_id", "left").withColumn("pred", clip01(F.col("score") + level))
+    write_report(RT.masked_mse(scored), f"{folder}/error", ["mse"])
+
+    recs = top_n_unseen(users, offered, own, 5).join(levels, "user_id", "left")
+    titles = RT.attach_titles(offered.select("movie_id"), table(spark, tables_dir, "movies"))
+    found = recs.join(sized_broadcast(titles), "movie_id").select("user_id", "rank", "movie_id", "title", (F.col("score") + level).alias("score"))
+    found.write.parquet(f"{folder}/recommendations")
+    return spark.read.schema(found.schema).parquet(f"{folder}/recommendations")
+
+
+def recommendation_hits(spark: SparkSession, tables_dir: str, rank: int = 50, reg: float = 0.1) -> DataFrame:
+    """Where the movie that each user rated last stands in what would have been recommended before.
+
+    Each user's newest rated cell is hidden, and two lists are made from all others: the
+    rating model's, and the movies with most ratings. A place from 1 to 5 counts as a hit,
+    others are null. The share of users with a hit is written for each list.
+    """
+    ratings = table(spark, tables_dir, "ratings")
+    latest = RT.latest_ratings(ratings).select("user_id", "movie_id", "rated_at", rescale().alias("value"))
+    rated = checkpointed(RT.observed(latest))
+    last = F.max(F.struct("rated_at", "movie_id"))["movie_id"].alias("hidden_movie_id")
+    hidden = checkpointed(rated.groupBy("user_id").agg(last, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    is_hidden = hidden.withColumnRenamed("hidden_movie_id", "movie_id")
+    train = checkpointed(rated.join(is_hidden, ["user_id", "movie_id"], "left_anti").select("user_id", "movie_id", "value"))
+    movies = RT.candidate_movies(ratings)
+
+    users, numbered, cells = RM.index_cells(train)
+    model = RM.fit_als(checkpointed(cells), rank, reg)
+    by_model = _unseen(model, (users, numbered), hidden, movies, train).select("user_id", F.col("movie_id").alias("hidden_movie_id"), F.col("rank").alias("model_rank"))
+    by_count = popularity_rank(hidden, train, movies)
+
+    found = hidden.join(by_count, "user_id").join(by_model, ["user_id", "hidden_movie_id"], "left")
+    places = found.select("user_id", "hidden_movie_id", F.when(F.col("place") <= 5, F.col("place")).cast("int").alias("popular_rank"), "model_rank")
+    folder = run_folder(spark, "recommendation_hits")
+    places.write.parquet(f"{folder}/places")
+    places = spark.read.schema(places.schema).parquet(f"{folder}/places")
+    share = lambda place: F.avg(F.col(place).isNotNull().cast("double"))
+    write_report(places.agg(share("popular_rank").alias("popular"), share("model_rank").alias("model")), f"{folder}/hit_share", ["popular"])
+    return places
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five movies that the same users rated most like each movie."""
+    return _similar_movies(_rated(spark, tables_dir), 5)
