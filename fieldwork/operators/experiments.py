@@ -223,6 +223,19 @@ def plateau_events(
     )
 
 
+def learning_rates(history: DataFrame, start_lr: float = 1e-3, **plateau) -> DataFrame:
+    """``(run_id, epoch, learning_rate)``: the rate that each epoch would have been trained with.
+
+    The rate changes only after the epochs of ``plateau_events``, which takes the other
+    settings. Epochs without a counted loss have a rate too.
+    """
+    events = plateau_events(history, start_lr=start_lr, **plateau)
+    before = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    epochs = latest_history(history).select("run_id", "epoch").join(events, ["run_id", "epoch"], "left")
+    rate = F.coalesce(F.last("new_lr", ignorenulls=True).over(before), F.lit(start_lr))
+    return epochs.select("run_id", "epoch", rate.alias("learning_rate"))
+
+
 def learning_curves(history: DataFrame, metrics=tuple(HISTORY_METRICS)) -> DataFrame:
     """Tidy ``(run_id, epoch, metric, value, final_value)`` rows of every counted metric value."""
     latest = latest_history(history)

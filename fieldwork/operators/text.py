@@ -214,3 +214,24 @@ def top_terms(weighted: DataFrame, idf: DataFrame, n: int = 5, key: str = "revie
         .where(F.col("rank") <= n)
         .select(key, "rank", "token", "weight")
     )
+
+
+def repeated_wording(reviews: DataFrame) -> DataFrame:
+    """``(review_id, split, class_name, status, same_as)``: labelled reviews that say the same, word for word.
+
+    Reviews have the same wording if their tokens in the ASCII dialect are equal, in order.
+    Of these one is kept: a test review before any training review, so that no test text is
+    also trained on, then the one with the smallest id. ``status`` is ``keep``, ``repeat``, with
+    the kept review in ``same_as``, or ``empty`` for a review without tokens.
+    """
+    tokens = tokenize("text", "ascii")
+    rows = labelled_reviews(reviews).withColumn("_tokens", tokens)
+    # Tokens hold no blanks, so the joined ones tell all sequences apart.
+    wording = F.when(F.size("_tokens") > 0, F.sha2(F.array_join("_tokens", " "), 256))
+    rows = rows.select("review_id", "split", "class_name", wording.alias("_wording"))
+    first = F.min(F.struct((F.col("split") != "test").alias("trains"), "review_id"))["review_id"]
+    kept = rows.where(F.col("_wording").isNotNull()).groupBy("_wording").agg(first.alias("_kept"), F.count("*").alias("_n"))
+    found = rows.join(kept.where("_n > 1").drop("_n"), "_wording", "left")
+    repeats = F.col("_kept") != F.col("review_id")
+    status = F.when(F.col("_wording").isNull(), "empty").when(repeats, "repeat").otherwise("keep")
+    return found.select("review_id", "split", "class_name", status.alias("status"), F.when(repeats, F.col("_kept")).alias("same_as"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldwork.models import signals as SM
+from fieldwork.models import signals as SM, softmax
+from fieldwork.models.validation import fit_with_validation
 from fieldwork.operators import metrics as M
 from fieldwork.operators import signals as SG
 from fieldwork.operators.splits import stratified_split
@@ -17,20 +18,50 @@ def _inputs(spark, tables_dir):
     return table(spark, tables_dir, "accel_windows"), table(spark, tables_dir, "accel_labels")
 
 
-def fit_sequence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out windows scored by a class-weighted classifier trained on the 85% train part."""
+def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, class and weight of every labelled window, and whether it is in the train or test part."""
     windows, labels = _inputs(spark, tables_dir)
     clean = SG.clean_windows(windows)
     labelled = SG.attach_labels(clean, labels)
     parts = stratified_split(labelled.select("sample_id", "label"), "label", "sample_id", 0.15, 42)
-    weights = SG.class_weights(labelled)
-    rows = checkpointed(
-        SM.training_rows(SG.model_features(clean), labelled, weights).join(parts.select("sample_id", "part"), "sample_id")
-    )
+    rows = SM.training_rows(SG.model_features(clean), labelled, SG.class_weights(labelled))
+    return checkpointed(rows.join(parts.select("sample_id", "part"), "sample_id"))
+
+
+def fit_sequence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out windows scored by a class-weighted classifier trained on the 85% train part."""
+    rows = _training_rows(spark, tables_dir)
     model = SM.fit(rows.where(F.col("part") == "train"))
     return SM.predict(model, rows.where(F.col("part") == "test")).select("sample_id", "label", "probs", "pred_label")
 
 
+def activity_training_history(spark: SparkSession, tables_dir: str, rounds: int = 200, patience: int = 20) -> DataFrame:
+    """Learning curves of a classifier that is validated after every round and stops when it no longer improves.
+
+    One row for each round. The losses are mean cross-entropies, that of training weighted
+    by class. The model of the best round is written beside the history, with all that is
+    needed to train it further.
+    """
+    rows = _training_rows(spark, tables_dir)
+    start = softmax.measured(softmax.untrained(rows.where(F.col("part") == "train"), len(CLASSES)), rows)
+    accuracies = []
+
+    def evaluate(model: softmax.Softmax) -> tuple[float, float]:
+        train, val = (softmax.metrics(model, part) for part in ("train", "test"))
+        accuracies.append((train["accuracy"], val["accuracy"]))
+        return train["weighted_loss"], val["loss"]
+
+    def fit_round(_, previous: softmax.Softmax | None) -> softmax.Softmax:
+        return softmax.measured(softmax.next_round(previous or start), rows)
+
+    outcome = fit_with_validation(fit_round, evaluate, patience, rounds=rounds)
+    folder = run_folder(spark, "activity_training")
+    softmax.save(outcome.best_model, spark, f"{folder}/best_model")
+    history = [(epoch, train, val, *map(float, accuracy), best) for (epoch, train, val, best), accuracy in zip(outcome.history, accuracies)]
+    schema = "epoch int, train_loss double, val_loss double, train_accuracy double, val_accuracy double, is_best boolean"
+    return write_report(spark.createDataFrame(history, schema), f"{folder}/history", ["epoch"])
+
+
 def balanced_weights(labelled: DataFrame, n_classes: int = 9, lo: float = 0.5, hi: float = 5.0) -> DataFrame:
     """``N / (n_classes * n_c)`` clipped, with the class count fixed at ``n_classes``."""
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))

@@ -92,6 +92,11 @@ def plateau_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.plateau_events(_history(spark, tables_dir), patience=10, threshold=1e-4, factor=0.5, min_lr=1e-6)
 
 
+def sweep_learning_rate_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learning rate of every run and epoch, halved whenever the validation loss has stalled for ten epochs."""
+    return X.learning_rates(_history(spark, tables_dir), patience=10, threshold=1e-4, factor=0.5, min_lr=1e-6)
+
+
 def learning_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tidy training and validation curves with each curve's final value."""
     return X.learning_curves(_history(spark, tables_dir))

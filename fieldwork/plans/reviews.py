@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fieldwork.functions.text import standardize
 from fieldwork.operators import text as T
 from fieldwork.operators.splits import holdout_per_class as _holdout
-from fieldwork.session import table
+from fieldwork.session import checkpointed, run_folder, table
 
 VOCAB_SLOTS = 20000
 
@@ -121,3 +121,12 @@ def holdout_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
         reviews.where((F.col("split") == "train") & F.col("class_name").isin(*T.LABELLED_CLASSES))
     )
     return _holdout(train, "class_name", "review_id", 0.2, 1337).select("review_id", "class_name", "part")
+
+
+def clean_review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which labelled reviews repeat another's wording; the others are written as the clean corpus."""
+    reviews = _reviews(spark, tables_dir)
+    found = checkpointed(T.repeated_wording(reviews))
+    kept = T.labelled_reviews(reviews).join(found.where("status = 'keep'"), "review_id", "left_semi")
+    kept.write.parquet(f"{run_folder(spark, 'clean_reviews')}/reviews")
+    return found
