@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 # Queries and candidates that one task searches at most, about; with 1,000 dimensions
 # that is some hundred megabytes.
 QUERY_BLOCK, DATA_BLOCK = 4096, 8192
-_LEAF = 32
+# Points that are compared as a whole, and the fewest that are worth a ball of their own:
+# of candidates, and of queries, which are far fewer.
+_DATA_LEAF, _QUERY_LEAF = (256, 32), (32, 4)
+# So many balls in a row may cover fewer points before a node is not divided further.
+_MISSES = 8
 _SHRINK = 1.3
 
 
@@ -26,25 +30,35 @@ class Node(NamedTuple):
     children: list["Node"]
 
 
-def cover_tree(vectors: np.ndarray, points: np.ndarray | None = None, centre: int = 0) -> Node:
+def cover_tree(vectors: np.ndarray, leaf: tuple[int, int] = _DATA_LEAF, points: np.ndarray | None = None, centre: int = 0) -> Node:
     """A cover tree: the children of a node cover its points with balls that are smaller by a constant.
 
     The first child has the node's own centre, and every further centre is one that no
-    child before it covers. Few points, or equal ones, are not divided.
+    child before it covers. Points whose ball would hold few others share one leaf, since
+    a ball costs as much to look at as many points. Few points, or equal ones, are not divided.
     """
     points = np.arange(len(vectors)) if points is None else points
     middle = vectors[centre]
     away = np.sqrt(((vectors[points] - middle) ** 2).sum(axis=1))
     radius = float(away.max())
-    children = []
-    if len(points) > _LEAF and radius > 0:
+    length = float(np.sqrt((middle**2).sum()))
+    children, apart, misses = [], [], 0
+    if len(points) > leaf[0] and radius > 0:
         rest, next_centre = points, centre
-        while len(rest):
+        while len(rest) and misses < _MISSES:
             near = np.sqrt(((vectors[rest] - vectors[next_centre]) ** 2).sum(axis=1)) <= radius / _SHRINK
-            children.append(cover_tree(vectors, rest[near], next_centre))
+            if near.sum() < leaf[1]:
+                apart.append(rest[near])
+                misses += 1
+            else:
+                children.append(cover_tree(vectors, leaf, rest[near], next_centre))
+                misses = 0
             rest = rest[~near]
             next_centre = int(rest[0]) if len(rest) else 0
-    return Node(middle, float(np.sqrt((middle**2).sum())), radius, points, children)
+        left = np.concatenate([*apart, rest])
+        if children and len(left):
+            children.append(Node(middle, length, float(np.sqrt(((vectors[left] - middle) ** 2).sum(axis=1)).max()), left, []))
+    return Node(middle, length, radius, points, children)
 
 
 def _most(queries: Node, data: Node) -> float:
@@ -59,8 +73,9 @@ class DualSearch:
         self.query_ids, self.queries, self.ids, self.data = query_ids, queries, ids, data
         self.best = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
+        self.compared = 0
         if len(queries) and len(data):
-            self._search(cover_tree(queries), [cover_tree(data)])
+            self._search(cover_tree(queries, _QUERY_LEAF), [cover_tree(data)])
 
     def _search(self, group: Node, nodes: list[Node]) -> None:
         """Search for the queries of ``group`` in ``nodes``, which hold all candidates still in question."""
@@ -86,8 +101,11 @@ class DualSearch:
 
     def _compare(self, queries: np.ndarray, points: np.ndarray) -> None:
         scores = self.queries[queries] @ self.data[points].T
+        self.compared += scores.size
         ids = np.broadcast_to(self.ids[points], scores.shape)
         scores = np.where(ids == self.query_ids[queries][:, None], -np.inf, scores)
+        better = (scores >= self.best[queries, -1:]).any(axis=1)
+        queries, scores, ids = queries[better], scores[better], ids[better]
         scores, ids = np.hstack([self.best[queries], scores]), np.hstack([self.found[queries], ids])
         order = np.lexsort((ids, -scores), axis=-1)[:, : self.best.shape[1]]
         self.best[queries] = np.take_along_axis(scores, order, axis=1)
@@ -107,7 +125,7 @@ def _first_of_equal(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarr
     return order[np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order)))) < most]
 
 
-def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, vec_id: str = "vec_id", vector: str = "vector") -> DataFrame:
+def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, vec_id: str = "vec_id", vector: str = "vector", query_block: int = QUERY_BLOCK, data_block: int = DATA_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` candidates with the largest inner products for each query.
 
     ``vector`` holds integers whose inner products stay below 2^53, which keeps scores exact.
@@ -122,7 +140,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, vec_id: s
     clean = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("vector"), F.coalesce(F.expr(is_query), F.lit(False)).alias("asks"))
     clean = clean.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).distinct()
     n, asking = clean.agg(F.count("*"), F.count_if("asks")).first()
-    data_blocks, query_blocks = max(1, -(-n // DATA_BLOCK)), max(1, -(-asking // QUERY_BLOCK))
+    data_blocks, query_blocks = max(1, -(-n // data_block)), max(1, -(-asking // query_block))
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """Each row in one block of its own kind, once for every block of the other kind."""

@@ -11,14 +11,15 @@ from fieldwork.llm.labelled_pages import labelled_pages
 from fieldwork.llm.page_blocks import FEATURE, page_blocks
 
 
-def test_best_inner_products_equal_a_full_scan(spark):
+@pytest.mark.parametrize("blocks", [{}, {"query_block": 10, "data_block": 150}])
+def test_best_inner_products_equal_a_full_scan(spark, blocks):
     draw = np.random.default_rng(4)
     vectors = draw.integers(-50, 50, (700, 6))
     vectors[100:400] = vectors[7]
     vectors[500:520] = 0
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(6)
-    found = sorted(map(tuple, vector_search.top_inner_products(table, "vec_id % 20 = 0", k=10).collect()))
+    found = sorted(map(tuple, vector_search.top_inner_products(table, "vec_id % 20 = 0", k=10, **blocks).collect()))
     expected = []
     for q in range(0, 700, 20):
         scores = vectors @ vectors[q]
@@ -27,6 +28,17 @@ def test_best_inner_products_equal_a_full_scan(spark):
     assert found == expected
 
 
+def test_clustered_vectors_are_not_all_compared():
+    draw = np.random.default_rng(9)
+    data = np.repeat(draw.integers(-1000, 1000, (30, 16)), 200, axis=0) + draw.integers(-9, 10, (6000, 16)).astype(float)
+    data = data[draw.permutation(6000)]
+    search = vector_search.DualSearch(np.arange(300), data[:300], np.arange(6000), data, 10)
+    scores = data[:300] @ data.T
+    scores[np.arange(300), np.arange(300)] = -np.inf
+    assert (search.best == -np.sort(-scores, axis=1)[:, :10]).all()
+    assert search.compared < scores.size / 3
+
+
 def test_few_vectors_and_none(spark):
     table = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [0, 1])], "vec_id long, vector array<long>")
     found = sorted(map(tuple, vector_search.top_inner_products(table, "vec_id = 0").collect()))
