@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Formulas stand in running text.
+INLINE |= set("annotation annotation-xml math menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 # Their text is never shown as running text.
-UNSHOWN = set("button datalist head iframe math noscript object option script select style svg template textarea title".split())
+UNSHOWN = set("annotation annotation-xml button datalist head iframe noscript object option script select style svg template textarea title".split())
 # A new one of these ends an open paragraph.
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 # What else a new element ends: open elements of the first tags, unless one of the second was opened inside them.
@@ -40,11 +42,15 @@ HINTS = {
 _HINT_OF = {word: f"hint {kind}" for kind, words in HINTS.items() for word in words.split()}
 _FEATURES = ["any"] + [f"in {t}" for t in ANCESTOR_TAGS] + [f"hint {k}" for k in HINTS] + [f"words {k}" for k in range(8)] + [f"linked {k}" for k in range(4)] + ["ends a sentence", "copyright sign"]
 FEATURE = {name: k for k, name in enumerate(_FEATURES)}
-_LINK = frozenset([FEATURE["in a"]])  # counts by the share of a block's text, not for the whole block
+_LINK = FEATURE["in a"]
 
 
 class Block(NamedTuple):
-    """The text of one leaf block, white space normalised, and the numbers of its features."""
+    """The text of one leaf block, white space normalised, and the numbers of its features.
+
+    An element around the text counts if most of the text is inside it, so a few words in a
+    span say nothing about the whole paragraph.
+    """
 
     text: str
     features: list[int]
@@ -59,21 +65,23 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, frozenset[int], bool]] = []
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in open
         self.parts: list[str] = []
-        self.linked = 0
-        self.around: frozenset[int] = frozenset()
+        self.within: Counter[frozenset[int]] = Counter()  # characters of the block by the features around them
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             words = text.count(" ") + 1
-            share = self.linked / max(1, sum(map(len, self.parts)))
+            total, shares = sum(self.within.values()), Counter()
+            for features, size in self.within.items():
+                shares.update(dict.fromkeys(features, size))
+            share = shares.pop(_LINK, 0) / total
             extra = [0, FEATURE[f"words {min(7, words.bit_length() - 1)}"], FEATURE[f"linked {min(3, int(share * 4))}"]]
             if text[-1] in ".!?:…":
                 extra.append(FEATURE["ends a sentence"])
             if "©" in text:
                 extra.append(FEATURE["copyright sign"])
-            self.blocks.append(Block(text, [*(self.around - _LINK), *extra]))
-        self.parts, self.linked = [], 0
+            self.blocks.append(Block(text, [*(f for f, size in shares.items() if 2 * size > total), *extra]))
+        self.parts, self.within = [], Counter()
 
     def _close_from(self, at: int) -> None:
         for tag, _, _ in self.open[at:]:
@@ -115,11 +123,9 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][2]:
             return
-        if not self.parts or not data.isspace():
-            self.around = self.open[-1][1] if self.open else frozenset()
         self.parts.append(data)
-        if FEATURE["in a"] in self.around:
-            self.linked += len(data)
+        if not data.isspace():
+            self.within[self.open[-1][1] if self.open else frozenset()] += len(data)
 
     def close(self) -> None:
         super().close()

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -139,3 +140,29 @@ def test_tagger_on_pages_it_has_not_seen():
         expected += len(re.findall(r"\bmain\b", re.sub(r"<[^>]*>", " ", page)))
     assert found >= 0.97 * expected
     assert wrong <= 0.03 * expected
+
+
+def test_words_in_a_span_and_formulas_stay_in_the_article():
+    tagger = html_text.fit_block_tagger()
+    start = "The committee met in the old town hall and talked about the bridge for a long time"
+    other = "<p>People walk along the river every evening and look at the boats that pass by.</p>"
+    for inside, text in (("<span class='comment sponsored'>it said</span>", "it said"), ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math>", "x=2")):
+        page = f"<body><nav><a href='/'>Home</a></nav><article>{other}<p>{start}, {inside}.</p>{other}</article><footer>Imprint</footer></body>"
+        assert f"{start}, {text}." in html_text.main_text(tagger, page)
+    comments = "<p><span class='comment'>I liked this one, thank you very much.</span></p>"
+    assert FEATURE["hint comment"] in page_blocks(comments)[0].features
+
+
+def test_best_labels_equal_those_of_all_labelings():
+    draw = random.Random(7)
+    for n in range(9):
+        weights = [draw.gauss(0, 2) for _ in range(6)]
+        tagger = html_text.BlockTagger(weights, [[draw.gauss(0, 2) for _ in range(2)] for _ in range(2)])
+        blocks = [draw.sample(range(6), 2) for _ in range(n)]
+
+        def score(labels):
+            own = sum(weights[f] for block, label in zip(blocks, labels) if label for f in block)
+            return own + sum(tagger.steps[a][b] for a, b in zip(labels, labels[1:]))
+
+        found = html_text.best_labels(tagger, blocks)
+        assert len(found) == n and abs(score(found) - max(map(score, product((0, 1), repeat=n)))) < 1e-9
