@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fieldwork.functions.text import ngrams, tokenize
-from fieldwork.operators.joins import cached_broadcast
+from fieldwork.operators.joins import sized_broadcast
 from fieldwork.operators.ranking import global_rank
 
 PAD = ""
@@ -136,8 +136,11 @@ def idf_weights(train_docs: DataFrame, vocab: DataFrame, dialect: str = "ascii")
 
 
 def _vocab_side(vocab: DataFrame, *cols) -> DataFrame:
-    """The vocabulary columns a token join needs, broadcast once their row count is checked."""
-    return cached_broadcast(vocab.select(*cols))
+    """The vocabulary columns a token join needs, broadcast once their size is checked.
+
+    The whole vocabulary is cached, not these columns, so several joins share one build of it.
+    """
+    return sized_broadcast(vocab.persist().select(*cols))
 
 
 def _lookup(tokens: DataFrame, vocab: DataFrame, unknown_id: int) -> DataFrame:

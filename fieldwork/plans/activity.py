@@ -129,22 +129,22 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "activity_model")
     kept = SG.clean_windows(windows).join(SG.usable_labels(labels), "sample_id")
     parts = stratified_split(kept.select("sample_id", "label"), "label", "sample_id", 0.15, 42)
-    stats = SG.channel_stats(kept)
 
-    def rows_with(statistics):
-        z = SG.standardize_channels(kept, statistics).select("sample_id", F.col("z").alias("channel_values"))
+    def rows_with(path: str) -> DataFrame:
+        z = SG.standardize_channels(kept, spark.read.parquet(path)).select("sample_id", F.col("z").alias("channel_values"))
         return SM.training_rows(SG.model_features(z), kept, balanced_weights(kept)).join(
             parts.select("sample_id", "part"), "sample_id"
         )
 
-    model = SM.fit(checkpointed(rows_with(stats)).where(F.col("part") == "train"))
+    # The statistics are written first and read back, so the model is fitted with the saved ones.
+    SG.channel_stats(kept).write.parquet(f"{folder}/channel_stats")
+    rows = checkpointed(rows_with(f"{folder}/channel_stats"))
+    model = SM.fit(rows.where(F.col("part") == "train"))
     model.write().save(f"{folder}/model")
-    stats.write.parquet(f"{folder}/channel_stats")
 
     reloaded = LogisticRegressionModel.load(f"{folder}/model")
-    reloaded_stats = spark.read.parquet(f"{folder}/channel_stats")
-    first = SM.predict(model, rows_with(stats).where(F.col("part") == "test"))
-    second = SM.predict(reloaded, rows_with(reloaded_stats).where(F.col("part") == "test"))
+    first = SM.predict(model, rows.where(F.col("part") == "test"))
+    second = SM.predict(reloaded, rows_with(f"{folder}/channel_stats").where(F.col("part") == "test"))
     both = first.join(
         second.select("sample_id", F.col("probs").alias("_p2"), F.col("pred_label").alias("reloaded_pred_label")),
         "sample_id",

@@ -1,54 +1,25 @@
 """Confusion counts kept current as window scores arrive.
 
-Scores are joined to the static label table, then a stateful function keeps,
-per (sample, model), the latest scoring and its predicted class in the
-checkpointed state store. When a later scoring changes the prediction it emits a
--1 for the old (label, prediction) cell and a +1 for the new one; repeats and
-older scorings emit nothing. Each micro-batch's deltas go to their own folder,
-and the counts are the sums of all deltas over the full class grid.
+Scores are joined to the static label table. A streaming aggregation keeps, per
+(sample, model), the latest scoring in the checkpointed state store: the greatest
+``(scored_at, probs)``, so repeats and older scorings change nothing. Each
+micro-batch writes the samples it touched, these are merged into a table of current
+predictions, and the counts are taken from that table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fieldwork.functions.signals import argmax_position
 from fieldwork.operators.joins import cached_broadcast
 from fieldwork.operators.metrics import full_grid
 from fieldwork.operators.signals import usable_labels
-from fieldwork.streaming.sink import batch_writer, read_batches
-
-DELTA_SCHEMA = "model_tag string, label int, pred_label int, delta long"
-_STATE_SCHEMA = "scored_at timestamp, probs array<double>, pred_label int"
+from fieldwork.session import run_folder
+from fieldwork.streaming.sink import batch_writer, updated_state
 
-
-def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    _, model_tag = key
-    if state.exists:
-        at, probs, pred = state.get
-        best = (pd.Timestamp(at), [float(x) for x in probs], int(pred))
-    else:
-        best = None
-    label = None
-    first = best
-    for pdf in batches:
-        for at, probs, lab, p in zip(pdf["scored_at"], pdf["probs"], pdf["label"], pdf["pred_label"]):
-            label = int(lab)
-            cand = (pd.Timestamp(at), [float(x) for x in probs], int(p))
-            if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-                best = cand
-    if best is None or best == first:
-        return
-    state.update((best[0].to_pydatetime(), best[1], best[2]))
-    rows = [(str(model_tag), label, best[2], 1)]
-    if first is not None:
-        rows.append((str(model_tag), label, first[2], -1))
-    yield pd.DataFrame(rows, columns=["model_tag", "label", "pred_label", "delta"])
+STATE_SCHEMA = "sample_id long, model_tag string, label int, pred_label int"
 
 
 def start(
@@ -56,20 +27,16 @@ def start(
 ) -> StreamingQuery:
     """Start tracking the scores arriving in ``source`` against the static ``labels`` table."""
     usable = cached_broadcast(usable_labels(labels))
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source)
-        .where(F.col("probs").isNotNull())
+    scores = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    latest = (
+        scores.where(F.col("probs").isNotNull())
         .join(usable, "sample_id")
-        .withColumn("pred_label", (argmax_position("probs") + 1).cast("int"))
-        .select("sample_id", "model_tag", "scored_at", "probs", "label", "pred_label")
-    )
-    deltas = stream.groupBy("sample_id", "model_tag").applyInPandasWithState(
-        _track, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        .groupBy("sample_id", "model_tag", "label")
+        .agg(F.max(F.struct("scored_at", "probs"))["probs"].alias("probs"))
+        .select("sample_id", "model_tag", "label", (argmax_position("probs") + 1).cast("int").alias("pred_label"))
     )
     return (
-        deltas.writeStream.outputMode("append")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(out_dir))
         .trigger(availableNow=True)
@@ -77,8 +44,18 @@ def start(
     )
 
 
-def counts(spark: SparkSession, out_dir: str, classes: list[int]) -> DataFrame:
-    """Current confusion counts: summed deltas over the full grid of each model seen."""
-    deltas = read_batches(spark, out_dir, DELTA_SCHEMA + ", batch_id long")
-    summed = deltas.groupBy("model_tag", "label", "pred_label").agg(F.sum("delta").alias("n"))
-    return full_grid(summed.where(F.col("n") != 0), classes)
+def counts(spark: SparkSession, out_dir: str, state_dir: str, classes: list[int]) -> DataFrame:
+    """Bring the current predictions in ``state_dir`` up to date, write the confusion counts beside them and read these.
+
+    Every model seen has a count for each pair of ``classes``.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        last = F.max_by("pred_label", "batch_id").alias("pred_label")
+        return rows.groupBy("sample_id", "model_tag", "label").agg(last)
+
+    current = updated_state(spark, out_dir, state_dir, STATE_SCHEMA, newest)
+    grid = full_grid(current.groupBy("model_tag", "label", "pred_label").agg(F.count("*").alias("n")), classes)
+    path = run_folder(spark, "confusion_counts")
+    grid.write.parquet(path)
+    return spark.read.schema(grid.schema).parquet(path)

@@ -50,6 +50,20 @@ def test_activity_report_shape(spark, sf001):
             assert 0.0 <= v <= 1.0
 
 
+def test_reloaded_activity_model_scores_alike(spark, sf001):
+    rows = A.model_save_reload(spark, sf001).collect()
+    assert len({r.sample_id for r in rows}) == len(rows) > 0
+    assert all(r.same and r.pred_label == r.reloaded_pred_label and 1 <= r.pred_label <= 9 for r in rows)
+
+
+def test_text_models_are_compared_on_all_test_reviews(spark, sf0001):
+    rows = {r.model: r for r in TMP.text_model_comparison(spark, sf0001, rounds=1).collect()}
+    reviews = spark.read.parquet(f"{sf0001}/reviews.parquet")
+    tested = reviews.where("split = 'test' AND class_name IN ('neg', 'pos') AND text IS NOT NULL").select("review_id").distinct().count()
+    assert set(rows) == {"unigram_multi_hot", "bigram_multi_hot", "tf_idf"}
+    assert all(r.n_test == tested and 0 <= r.test_accuracy <= 1 for r in rows.values())
+
+
 def test_text_classifier_scores_test_split(spark, sf001):
     rows = TMP.fit_text_classifier(spark, sf001).collect()
     assert rows
