@@ -107,6 +107,24 @@ def best_run_per_k(runs: DataFrame, metric: str = "final_val_mse", canonical: bo
     return _best(rec, ["sweep_id", "k"], metric, canonical).select("sweep_id", "k", "run_id", "optimizer", metric)
 
 
+def optimizer_comparison(runs: DataFrame, history: DataFrame, metric: str = "final_val_mse", target: float = 0.1) -> DataFrame:
+    """Per latent size and optimizer: mean error and time, sweeps won, and epochs to a val_loss below ``target``."""
+    rec = family(distinct_runs(runs), "recommender").where(F.col("k").isNotNull() & counted(metric))
+    rec = rec.select("run_id", "k", canonical_optimizer().alias("optimizer"), metric, "train_time_s")
+    reached = kept_epochs(history).where(F.col("val_loss") < target).groupBy("run_id").agg(F.min("epoch").alias("_reached"))
+    about = rec.join(reached, "run_id", "left").groupBy("k", "optimizer").agg(
+        F.count("*").alias("n_runs"),
+        F.avg(metric).alias("mean_val_mse"),
+        F.avg("train_time_s").alias("mean_time_s"),
+        F.count("_reached").alias("n_reached"),
+        F.avg("_reached").alias("mean_epochs"),
+    )
+    wins = best_run_per_k(runs, metric).groupBy("k", "optimizer").agg(F.count("*").alias("n_best"))
+    return about.join(wins, ["k", "optimizer"], "left").select(
+        "k", "optimizer", "n_runs", "mean_val_mse", "mean_time_s", F.coalesce("n_best", F.lit(0)).alias("n_best"), "n_reached", "mean_epochs"
+    )
+
+
 def append_results(runs: DataFrame) -> DataFrame:
     """Text and signal result rows in one table, matched by column name, repeats kept."""
     text = family(runs, "text").select("run_id", "hidden_dim", "dropout", "max_epochs", "test_accuracy", "model_name")

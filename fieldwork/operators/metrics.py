@@ -148,3 +148,51 @@ def classification_report(scored: DataFrame, by: str = "model_tag") -> DataFrame
         F.avg("f1").over(model).alias("macro_f1"),
         (F.sum(F.col("f1") * F.col("support")).over(model) / total).alias("weighted_f1"),
     )
+
+
+def accuracy_by_epoch(epoch_scores: DataFrame, truth: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``(model_tag, epoch, val_accuracy, test_accuracy, n_val, n_test)`` of reviews scored after every epoch.
+
+    ``truth`` is ``(review_id, split, label)``; its train reviews validate and its test
+    reviews test. ``n_val`` and ``n_test`` count the reviews that a model scored in any epoch.
+    Accuracies are shares of these, so an epoch gains nothing by leaving reviews out.
+    """
+    usable = epoch_scores.where(F.col("prob_pos").isNotNull() & ~F.isnan("prob_pos"))
+    latest = usable.groupBy("model_tag", "epoch", "review_id").agg(F.max(F.struct("scored_at", "prob_pos"))["prob_pos"].alias("_p"))
+    judged = latest.join(truth.select("review_id", "split", "label"), "review_id")
+    right = (F.col("_p") > threshold).cast("int") == F.col("label")
+    parts = {"val": F.col("split") == "train", "test": F.col("split") == "test"}
+    totals = judged.groupBy("model_tag").agg(*[F.count_distinct(F.when(own, F.col("review_id"))).alias(f"n_{part}") for part, own in parts.items()])
+    hits = judged.groupBy("model_tag", "epoch").agg(*[F.count_if(own & right).alias(f"_{part}") for part, own in parts.items()])
+    shares = [F.when(F.col(f"n_{part}") > 0, F.col(f"_{part}") / F.col(f"n_{part}")).alias(f"{part}_accuracy") for part in parts]
+    return hits.join(totals, "model_tag").select("model_tag", "epoch", *shares, "n_val", "n_test")
+
+
+def best_epoch_by_accuracy(curves: DataFrame) -> DataFrame:
+    """The epoch of ``accuracy_by_epoch`` with the highest validation accuracy of each model, the earliest on ties."""
+    best = F.min(F.struct((-F.col("val_accuracy")).alias("_v"), "epoch", "val_accuracy", "test_accuracy")).alias("_b")
+    found = curves.where("n_val > 0").groupBy("model_tag", "n_val", "n_test").agg(best)
+    return found.select("model_tag", F.col("_b.epoch").alias("best_epoch"), "_b.val_accuracy", "_b.test_accuracy", "n_val", "n_test")
+
+
+def paired_comparison(scored: DataFrame, key: str = "review_id", least_z: float = 1.96) -> DataFrame:
+    """Whether two models differ by more than chance on the rows that both scored (McNemar's test).
+
+    ``scored`` has ``key``, model_tag, label and pred, one row for each model and key. Only
+    rows that one model gets right and the other wrong tell them apart: ``z`` is their
+    difference over its deviation if both models were equally good.
+    """
+    rows = scored.select(key, "model_tag", (F.col("label") == F.col("pred")).alias("right"))
+    a = rows.select(key, F.col("model_tag").alias("model_a"), F.col("right").alias("_a"))
+    b = rows.select(key, F.col("model_tag").alias("model_b"), F.col("right").alias("_b"))
+    both = a.join(b, key).where("model_a < model_b")
+    counts = both.groupBy("model_a", "model_b").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("_a") & F.col("_b")).alias("both_right"),
+        F.count_if(F.col("_a") & ~F.col("_b")).alias("only_a"),
+        F.count_if(~F.col("_a") & F.col("_b")).alias("only_b"),
+    )
+    differ = F.col("only_a") + F.col("only_b")
+    z = F.when(differ == 0, 0.0).otherwise((F.col("only_a") - F.col("only_b")) / F.sqrt(differ))
+    better = F.when(F.col("z") > least_z, F.col("model_a")).when(F.col("z") < -least_z, F.col("model_b"))
+    return counts.withColumn("z", z).withColumn("better", better)

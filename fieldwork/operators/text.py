@@ -238,3 +238,28 @@ def repeated_wording(reviews: DataFrame) -> DataFrame:
     repeats = F.col("_kept") != F.col("review_id")
     status = F.when(F.col("_wording").isNull(), "empty").when(repeats, "repeat").otherwise("keep")
     return found.select("review_id", "split", "class_name", status.alias("status"), F.when(repeats, F.col("_kept")).alias("same_as"))
+
+
+def class_words(train: DataFrame, n: int = 50) -> DataFrame:
+    """``(class_name, rank, word, n_pos, n_neg, strength)``: the ``n`` words that most set each class apart.
+
+    ``train`` is ``(review_id, label, text)`` with labels 0 (neg) and 1 (pos). ``strength`` is
+    the chi-squared statistic of a word's presence against the class, rounded to 9 decimals;
+    ties go to the word first in code-point order. A word belongs to the class with the
+    greater share of reviews that contain it.
+    """
+    sizes = F.struct(F.count_if(F.col("label") == 1).cast("double").alias("pos"), F.count_if(F.col("label") == 0).cast("double").alias("neg"))
+    size = train.select(sizes).scalar()
+    words = train.select("label", F.explode(F.array_distinct(tokenize("text", "ascii"))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("n_pos"), F.count_if(F.col("label") == 0).alias("n_neg"))
+    counts = counts.withColumn("_size", size)
+    pos, neg, n_pos, n_neg = F.col("_size.pos"), F.col("_size.neg"), F.col("n_pos"), F.col("n_neg")
+    lead = n_pos * neg - n_neg * pos
+    apart = n_pos * (neg - n_neg) - n_neg * (pos - n_pos)
+    strength = (pos + neg) * apart * apart / (pos * neg * (n_pos + n_neg) * (pos + neg - n_pos - n_neg))
+    found = counts.where((pos > 0) & (neg > 0) & (lead != 0)).select(
+        F.when(lead > 0, "pos").otherwise("neg").alias("class_name"), "word", "n_pos", "n_neg", F.round(strength, 9).alias("strength")
+    )
+    order = Window.partitionBy("class_name").orderBy(F.desc("strength"), "word")
+    ranked = found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("class_name", "rank", "word", "n_pos", "n_neg", "strength")

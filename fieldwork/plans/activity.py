@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldwork.models import signals as SM, softmax
 from fieldwork.models.validation import fit_with_validation
 from fieldwork.operators import metrics as M
 from fieldwork.operators import signals as SG
+from fieldwork.operators.joins import sized_broadcast
+from fieldwork.operators.ranking import global_rank, seeded_hash
 from fieldwork.operators.splits import stratified_split
 from fieldwork.plans.signals import CLASSES
 from fieldwork.session import checkpointed, run_folder, table
@@ -62,6 +66,35 @@ def activity_training_history(spark: SparkSession, tables_dir: str, rounds: int
     return write_report(spark.createDataFrame(history, schema), f"{folder}/history", ["epoch"])
 
 
+def activity_for_new_people(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Every labelled window classified by a model that has seen nothing of the same person.
+
+    People are dealt into folds; each fold is classified by a model fitted to the others,
+    class weights included. The accuracy of each person and over all is written too.
+    """
+    windows, labels = _inputs(spark, tables_dir)
+    clean = SG.clean_windows(windows)
+    labelled = SG.attach_labels(clean, labels).select("sample_id", "subject_id", "label")
+    people = labelled.select("subject_id").distinct().withColumn("_h", seeded_hash(5, "subject_id"))
+    dealt = global_rank(people, ["_h", "subject_id"], out="_at").select("subject_id", (F.col("_at") % folds + 1).cast("int").alias("fold"))
+    about = labelled.join(sized_broadcast(dealt), "subject_id")
+    rows = checkpointed(about.join(SG.model_features(clean), "sample_id"))
+
+    scored = []
+    for fold in sorted(r.fold for r in dealt.select("fold").distinct().collect()):
+        others, own = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        if others.isEmpty():
+            continue
+        features = lambda part: part.select("sample_id", "features")
+        model = SM.fit(SM.training_rows(features(others), others, SG.class_weights(others)))
+        scored.append(SM.predict(model, SM.training_rows(features(own), own)).select("sample_id", "pred_label"))
+    predicted = reduce(DataFrame.unionByName, scored, spark.createDataFrame([], "sample_id long, pred_label int"))
+    found = checkpointed(about.join(predicted, "sample_id").select("sample_id", "subject_id", "label", "fold", "pred_label"))
+    per_person = found.rollup("subject_id").agg(F.count("*").alias("n"), F.avg((F.col("pred_label") == F.col("label")).cast("double")).alias("accuracy"))
+    write_report(per_person, run_folder(spark, "activity_for_new_people"), ["subject_id"])
+    return found
+
+
 def balanced_weights(labelled: DataFrame, n_classes: int = 9, lo: float = 0.5, hi: float = 5.0) -> DataFrame:
     """``N / (n_classes * n_c)`` clipped, with the class count fixed at ``n_classes``."""
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))

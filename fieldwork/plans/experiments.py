@@ -100,3 +100,8 @@ def sweep_learning_rate_schedule(spark: SparkSession, tables_dir: str) -> DataFr
 def learning_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tidy training and validation curves with each curve's final value."""
     return X.learning_curves(_history(spark, tables_dir))
+
+
+def optimizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The optimizers compared over all recommender sweeps, for each latent size."""
+    return X.optimizer_comparison(_runs(spark, tables_dir), _history(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fieldwork.functions.ratings import clip01, rescale
 from fieldwork.models import recommender as RM
@@ -193,3 +193,30 @@ def recommendation_hits(spark: SparkSession, tables_dir: str, rank: int = 50, re
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five movies that the same users rated most like each movie."""
     return _similar_movies(_rated(spark, tables_dir), 5)
+
+
+def recommender_against_averages(spark: SparkSession, tables_dir: str, rank: int = 50, reg: float = 0.1) -> DataFrame:
+    """Each user's newest fifth of ratings predicted by the rating model and by three plain averages.
+
+    One row for each user with a hidden cell: mean squared errors of the overall mean, the
+    user's mean, the movie's mean and the model, all from the other cells. The errors over
+    all hidden cells are written beside the result.
+    """
+    latest = RT.latest_ratings(table(spark, tables_dir, "ratings")).select("user_id", "movie_id", "rated_at", rescale().alias("value"))
+    rated = checkpointed(RT.observed(latest))
+    _, _, numbered = RM.index_cells(rated)
+    user = Window.partitionBy("user_id")
+    newest = F.row_number().over(user.orderBy(F.desc_nulls_last("rated_at"), F.desc("movie_id")))
+    is_hidden = rated.select("user_id", "movie_id", (newest <= F.floor(F.count("*").over(user) / 5)).alias("hidden"))
+    cells = checkpointed(numbered.join(is_hidden, ["user_id", "movie_id"]))
+    train, hidden = cells.where("not hidden"), cells.where("hidden")
+
+    model = RM.fit_als(train, rank, reg)
+    means = {"user": train.groupBy("user_id").agg(F.avg("value").alias("user")), "movie": train.groupBy("movie_id").agg(F.avg("value").alias("movie"))}
+    scored = RM.predict_cells(model, hidden).join(means["user"], "user_id", "left").join(sized_broadcast(means["movie"]), "movie_id", "left")
+    overall = F.lit(model.mean)
+    guesses = {"global": overall, "user": F.col("user"), "movie": F.coalesce("movie", overall), "model": F.col("pred")}
+    scored = checkpointed(scored.select("user_id", *[F.pow(guess - F.col("value"), 2).alias(name) for name, guess in guesses.items()]))
+    errors = [F.avg(name).alias(f"{name}_mse") for name in guesses]
+    write_report(scored.agg(*errors), run_folder(spark, "recommender_against_averages"), ["global_mse"])
+    return scored.groupBy("user_id").agg(F.count("*").alias("n_hidden"), *errors)

@@ -130,3 +130,9 @@ def clean_review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = T.labelled_reviews(reviews).join(found.where("status = 'keep'"), "review_id", "left_semi")
     kept.write.parquet(f"{run_folder(spark, 'clean_reviews')}/reviews")
     return found
+
+
+def class_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 words of training reviews that most distinguish positive ones, and the 50 for negative ones."""
+    labelled = T.labelled_reviews(_reviews(spark, tables_dir))
+    return T.class_words(labelled.where("split = 'train' AND text IS NOT NULL"))

@@ -8,7 +8,8 @@ from fieldwork.functions.format import percent
 from fieldwork.operators import metrics as M
 from fieldwork.operators.text import labelled_reviews
 from fieldwork.plans.signals import window_accuracy
-from fieldwork.session import table
+from fieldwork.session import checkpointed, run_folder, table
+from fieldwork.sources.reports import write_report
 
 
 def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +35,18 @@ def format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.select(
         "model_tag", F.round("accuracy", 3).alias("accuracy_3"), percent("accuracy", 2).alias("accuracy_pct")
     )
+
+
+def best_epoch_by_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's best epoch by validation accuracy, and its accuracy on test reviews; all epochs are written too."""
+    truth = labelled_reviews(table(spark, tables_dir, "reviews"))
+    curves = M.accuracy_by_epoch(table(spark, tables_dir, "review_epoch_scores"), truth)
+    written = write_report(curves, f"{run_folder(spark, 'epoch_accuracies')}/curves", ["model_tag", "epoch"])
+    return M.best_epoch_by_accuracy(written)
+
+
+def paired_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two review models, whether their accuracies on the same test reviews differ by more than chance."""
+    scores = M.binary_predictions(table(spark, tables_dir, "review_scores").where(~F.isnan("prob_pos")))
+    test = labelled_reviews(table(spark, tables_dir, "reviews")).where("split = 'test'").select("review_id", "label")
+    return M.paired_comparison(checkpointed(scores.join(test, "review_id")))
