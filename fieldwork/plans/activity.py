@@ -46,7 +46,7 @@ def activity_training_history(spark: SparkSession, tables_dir: str, rounds: int
     by class. The model of the best round is written beside the history, with all that is
     needed to train it further.
     """
-    rows = _training_rows(spark, tables_dir)
+    rows = _training_rows(spark, tables_dir).persist()
     start = softmax.measured(softmax.untrained(rows.where(F.col("part") == "train"), len(CLASSES)), rows)
     accuracies = []
 
@@ -61,6 +61,7 @@ def activity_training_history(spark: SparkSession, tables_dir: str, rounds: int
     outcome = fit_with_validation(fit_round, evaluate, patience, rounds=rounds)
     folder = run_folder(spark, "activity_training")
     softmax.save(outcome.best_model, spark, f"{folder}/best_model")
+    rows.unpersist()
     history = [(epoch, train, val, *map(float, accuracy), best) for (epoch, train, val, best), accuracy in zip(outcome.history, accuracies)]
     schema = "epoch int, train_loss double, val_loss double, train_accuracy double, val_accuracy double, is_best boolean"
     return write_report(spark.createDataFrame(history, schema), f"{folder}/history", ["epoch"])

@@ -1,7 +1,10 @@
 -- Recommender runs by latent size and optimizer, with the sweeps each optimizer wins.
 WITH runs AS (
     SELECT DISTINCT run_id, sweep_id, k, final_val_mse, train_time_s, finished_at,
-        coalesce(list_filter(['SGD', 'Adam', 'RMSprop', 'Adagrad', 'AdamW', 'LBFGS'], x -> lower(x) = lower(optimizer))[1], optimizer) AS optimizer
+        CASE lower(optimizer)
+            WHEN 'sgd' THEN 'SGD' WHEN 'adam' THEN 'Adam' WHEN 'rmsprop' THEN 'RMSprop'
+            WHEN 'adagrad' THEN 'Adagrad' WHEN 'adamw' THEN 'AdamW' WHEN 'lbfgs' THEN 'LBFGS' ELSE optimizer
+        END AS optimizer
     FROM sweep_runs
     WHERE family = 'recommender' AND k IS NOT NULL AND final_val_mse IS NOT NULL AND NOT isnan(final_val_mse)
 ),
