@@ -2,24 +2,23 @@
 
 The join is a prefix-filtering one. The shingles of all documents have one order, rare ones
 first. Two sets can only be similar enough if they share a shingle among the first quarter
-or so of either, so only these prefixes are joined. Length, position and part sizes rule out
-most of the pairs found, and the sets of the others are compared once.
+or so of either, so only these prefixes are joined. Shingles that a single set has come first
+and are never joined, so a document takes part only if others have most of its text. Length,
+position and part sizes rule out most of the pairs found, and the sets of the others are
+compared once.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fieldwork.llm.components import linked_groups
 from fieldwork.llm.saved import saved
 from fieldwork.llm.shingles import shingle_hashes
 from fieldwork.llm.spans import byte_slices, mixed
 
-# Counters for how common shingles are. Several shingles share one, which may put a rare
-# shingle later in the order but never changes what is found.
-COUNTERS = 1 << 18
 # Sets are cut into so many parts by the first bits of a hash; the parts' sizes bound the
 # number of common shingles. Unrelated sets of up to some thousand shingles differ enough.
 PART_BITS = 8
@@ -29,64 +28,78 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
 
 
-def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of the whole corpus fall on each counter."""
-
-    def run(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in byte_slices(batch.column(0)):
-                hashes, _ = shingle_hashes(data, offsets, size)
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["counter", "n"])
-
-    found = texts.select("text").mapInArrow(run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
-    return counts
-
-
 def _fingerprint(shingles: np.ndarray) -> int:
     """One number for a set of distinct shingles, whatever their order."""
     total = mixed(shingles + np.uint64(0x632BE59BD9B4E019)).sum(dtype=np.uint64)
     return int(mixed(np.array([total + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
-def _prefixes(texts: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """For each document: fingerprint of its set, its size, its first shingles and its parts' sizes.
+def _sets(texts: DataFrame, size: int) -> DataFrame:
+    """For each document: fingerprint of its set, its size and its parts' sizes.
 
-    Only the first of several equal sets of a task has its shingles; the others have null.
+    Only the first of several equal sets of a task has its parts; the others have null.
     """
-    schema = "doc_id long, set long, n long, first array<long>, parts array<int>"
+    schema = "doc_id long, set long, n long, parts array<int>"
 
     def run(batches):
         seen = set()
         for batch in batches:
             for start, stop, data, offsets in byte_slices(batch.column(1)):
                 hashes, bounds = shingle_hashes(data, offsets, size)
-                sets, sizes, firsts, parts = [], [], [], []
+                sets, sizes, parts = [], [], []
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     own = np.unique(hashes[a:b])
-                    n = len(own)
-                    name = _fingerprint(own) if n else None
+                    name = _fingerprint(own) if len(own) else None
                     sets.append(name)
-                    sizes.append(n)
-                    if not n or name in seen:
-                        firsts.append(None)
-                        parts.append(None)
-                        continue
+                    sizes.append(len(own))
+                    new = name is not None and name not in seen
+                    parts.append(np.bincount((own >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype(np.int32) if new else None)
                     seen.add(name)
-                    order = np.argsort(counts[(own % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                    firsts.append(own[order[: n - -(-percent * n // 100) + 1]].astype(np.int64))
-                    parts.append(np.bincount((own >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype(np.int32))
-                arrays = [pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))]
+                arrays = [pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parts, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), *arrays], names=names)
 
     names = [c.split()[0] for c in schema.split(", ")]
     return texts.mapInArrow(run, schema)
 
 
+def _shingles(texts: DataFrame, size: int) -> DataFrame:
+    """(shingle, set, n) for every shingle of every set, once for each task that has the set; ``n`` is the set's size."""
+
+    def run(batches):
+        seen = set()
+        for batch in batches:
+            for _, _, data, offsets in byte_slices(batch.column(0)):
+                hashes, bounds = shingle_hashes(data, offsets, size)
+                names, found = [], []
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    own = np.unique(hashes[a:b])
+                    if len(own) and (name := _fingerprint(own)) not in seen:
+                        seen.add(name)
+                        names.append(name)
+                        found.append(own)
+                if found:
+                    sizes = np.array([len(own) for own in found])
+                    columns = [np.concatenate(found).astype(np.int64), np.repeat(np.array(names, np.int64), sizes), np.repeat(sizes, sizes)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shingle", "set", "n"])
+
+    return texts.select("text").mapInArrow(run, "shingle long, set long, n long")
+
+
+def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
+    """(bucket, about, id): the shingles among the first of a set that other sets have too.
+
+    Places are counted from the end, where the most common shingles are. So those that no
+    other set has need no place, and most sets are left out as a whole.
+    """
+    same = Window.partitionBy("shingle")
+    counted = shingles.select("*", F.count("*").over(same).alias("common"), F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most"))
+    shared = counted.where("least <> most").select("shingle", "set", "n", "common")
+    # A set that several tasks have comes several times; a dense rank gives its shingles the same places.
+    from_end = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("common"), "shingle")).alias("from_end")
+    first = shared.select("shingle", "set", "n", from_end).where(F.col("from_end") * 100 >= F.col("n") * percent)
+    return first.select(F.col("shingle").alias("bucket"), F.col("set").alias("id"), _place(F.col("n") - F.col("from_end"), F.col("n")).alias("about"))
+
+
 def _whole_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(set, shingles) of the documents whose set is ``wanted``, and perhaps of a few others.
 
@@ -165,10 +178,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     sets are told apart by 64-bit hashes.
     """
     texts = _texts(docs, doc_id, text)
-    sets = saved(_prefixes(texts, size, percent, _shingle_counts(texts, size)), "near_duplicates")
-
-    places = sets.where(F.col("first").isNotNull()).select("set", "n", F.posexplode("first").alias("at", "shingle"))
-    places = places.select(F.col("shingle").alias("bucket"), F.col("set").alias("id"), _place(F.col("at"), F.col("n")).alias("about"))
+    sets = saved(_sets(texts, size), "near_duplicates")
+    places = saved(_prefixes(_shingles(texts, size), percent), "near_duplicates")
     groups = linked_groups(places, lambda x, y: _may_match(x, y, percent), lambda pairs: _verified(pairs, sets, texts, size, percent))
     rows = sets.select("doc_id", "n", "set").join(groups.withColumnRenamed("id", "set"), "set", "left")
     rows = rows.withColumn("group", F.coalesce("component", "set"))
