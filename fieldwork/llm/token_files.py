@@ -32,7 +32,12 @@ def bits_for(vocabulary: int) -> int:
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
-    """The ids in ``bits`` bits each, as bytes; the last group of eight is filled with zeros."""
+    """The ids in ``bits`` bits each, as bytes; the last group of eight is filled with zeros.
+
+    An id that needs more bits is an error, as it would change the ids next to it.
+    """
+    if len(ids) and int(ids.max()) >> bits:
+        raise ValueError(f"token id {ids.max()} does not fit into {bits} bits; the vocabulary is larger than stated")
     groups = np.zeros((-(-len(ids) // 8), 8), np.uint64)
     groups.reshape(-1)[: len(ids)] = ids
     out = np.zeros((len(groups), bits), np.uint8)

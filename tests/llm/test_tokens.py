@@ -66,3 +66,10 @@ def test_packed_ids_can_be_read_from_any_place(bits):
     assert len(packed) == -(-1003 // 8) * bits
     for start, stop in [(0, 1003), (0, 0), (5, 6), (17, 801), (1002, 1003)]:
         assert token_files.unpack(packed, bits, start, stop).tolist() == ids[start:stop].tolist()
+
+
+def test_ids_beyond_the_vocabulary_are_refused():
+    assert len(token_files.pack(np.array([7, 0], np.uint32), 3)) == 3
+    assert len(token_files.pack(np.array([], np.uint32), 3)) == 0
+    with pytest.raises(ValueError, match="token id 8"):
+        token_files.pack(np.array([7, 8], np.uint32), 3)
