@@ -37,7 +37,13 @@ def _checksum(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
 
-def linked_groups(places: DataFrame, may_match: Callable[[Column, Column], Column], verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    places: DataFrame,
+    may_match: Callable[[Column, Column], Column],
+    verified: Callable[[DataFrame], DataFrame],
+    details: DataFrame | None = None,
+    alike: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Components of the links between ids that share a bucket: (id, component) for linked ids.
 
     ``places`` has bucket, about and id, all integers. ``may_match`` rules out pairs by
@@ -48,6 +54,10 @@ def linked_groups(places: DataFrame, may_match: Callable[[Column, Column], Colum
     its size. Therefore each bucket is first compared with its member of the smallest
     ``about`` only. What this leaves in different groups is then compared with each other, which loses
     no link between groups, while a bucket of near copies costs about one pair for each copy.
+
+    Variants of one text that are all just too different from each other stay in groups of
+    their own, and meet in every bucket. ``details`` (id, detail) and ``alike``, which gets
+    two details, rule their pairs out inside the join, before any is written.
     """
     in_order = Window.partitionBy("bucket").orderBy("about", "id")
     lead = F.first(F.struct("id", "about")).over(in_order)
@@ -61,11 +71,16 @@ def linked_groups(places: DataFrame, may_match: Callable[[Column, Column], Colum
     own = groups.select("id", F.col("component").alias("own"))
     of_lead = groups.select(F.col("id").alias("lead_id"), F.col("component").alias("of_lead"))
     members = members.select("bucket", "id", "about", F.col("lead.id").alias("lead_id")).join(own, "id", "left").join(of_lead, "lead_id", "left")
-    members = members.select("bucket", "id", "about", F.coalesce("own", "id").alias("group"), F.coalesce("of_lead", "lead_id").alias("main"))
-    apart = saved(members.where("group <> main"), "links")
-    x, y = apart.alias("x"), members.join(apart.select("bucket").distinct(), "bucket", "left_semi").alias("y")
+    members = saved(members.select("bucket", "id", "about", F.coalesce("own", "id").alias("group"), F.coalesce("of_lead", "lead_id").alias("main")), "links")
+    # Most buckets have one member besides their lead, or members of one group: nothing is left to compare there.
+    groups_of = members.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+    members = saved(members.join(groups_of.where("first <> last").select("bucket"), "bucket", "left_semi"), "links")
+    x, y = members.where("group <> main").alias("x"), members.alias("y")
+    if details is not None:
+        x, y = [side.join(details, "id").alias(name) for side, name in ((x, "x"), (y, "y"))]
     once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") > F.col("y.id"))
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group")) & once & may_match(F.col("x.about"), F.col("y.about")))
+    meet = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group")) & once & may_match(F.col("x.about"), F.col("y.about"))
+    rest = x.join(y, meet if details is None else meet & alike(F.col("x.detail"), F.col("y.detail")))
     rest = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     stars = groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
     return connected_components(stars.unionByName(verified(rest)))

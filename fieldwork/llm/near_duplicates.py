@@ -2,12 +2,15 @@
 
 The join is a prefix-filtering one. The shingles of all documents have one order, rare ones
 first. Two sets can only be similar enough if they share a shingle among the first quarter
-or so of either, so only these prefixes are joined. Length, position and part sizes rule out
-most of the pairs found, and the sets of the others are compared once.
+or so of either, so only these prefixes are joined. Length, position and sketches of the whole
+sets rule out most of the pairs found, and the sets of the others are compared once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -20,9 +23,10 @@ from fieldwork.llm.spans import byte_slices, mixed
 # Counters for how common shingles are. Several shingles share one, which may put a rare
 # shingle later in the order but never changes what is found.
 COUNTERS = 1 << 18
-# Sets are cut into so many parts by the first bits of a hash; the parts' sizes bound the
-# number of common shingles. Unrelated sets of up to some thousand shingles differ enough.
-PART_BITS = 8
+# Each set has a sketch of 2^11 bits, one for each value that the first bits of its hashes
+# take. A bit that only one of two sets has stands for a shingle that the other lacks, which
+# bounds what they have in common. Sets of up to some thousand shingles leave enough bits free.
+SKETCH_BITS = 11
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -54,18 +58,18 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 
 def _prefixes(texts: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """For each document: fingerprint of its set, its size, its first shingles and its parts' sizes.
+    """For each document: fingerprint of its set, its size, its first shingles and its sketch.
 
     Only the first of several equal sets of a task has its shingles; the others have null.
     """
-    schema = "doc_id long, set long, n long, first array<long>, parts array<int>"
+    schema = "doc_id long, set long, n long, first array<long>, sketch array<long>"
 
     def run(batches):
         seen = set()
         for batch in batches:
             for start, stop, data, offsets in byte_slices(batch.column(1)):
                 hashes, bounds = shingle_hashes(data, offsets, size)
-                sets, sizes, firsts, parts = [], [], [], []
+                sets, sizes, firsts, sketches = [], [], [], []
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     own = np.unique(hashes[a:b])
                     n = len(own)
@@ -74,13 +78,15 @@ def _prefixes(texts: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                     sizes.append(n)
                     if not n or name in seen:
                         firsts.append(None)
-                        parts.append(None)
+                        sketches.append(None)
                         continue
                     seen.add(name)
                     order = np.argsort(counts[(own % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
                     firsts.append(own[order[: n - -(-percent * n // 100) + 1]].astype(np.int64))
-                    parts.append(np.bincount((own >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype(np.int32))
-                arrays = [pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))]
+                    bits = np.zeros(1 << SKETCH_BITS, bool)
+                    bits[own >> np.uint64(64 - SKETCH_BITS)] = True
+                    sketches.append(np.packbits(bits).view(np.int64))
+                arrays = [pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), *arrays], names=names)
 
     names = [c.split()[0] for c in schema.split(", ")]
@@ -137,15 +143,28 @@ def _may_match(x: Column, y: Column, percent: int) -> Column:
     return close & (common * (100 + percent) >= (n_x + n_y) * percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(id, detail) for each different set; ``detail`` has its size, its sketch and the number of bits set in it."""
+    filled = F.aggregate("sketch", F.lit(0), lambda total, word: total + F.bit_count(word))
+    once = sets.where(F.col("sketch").isNotNull()).select("set", "n", "sketch").dropDuplicates(["set"])
+    return saved(once.select(F.col("set").alias("id"), F.struct("n", "sketch", filled.alias("filled")).alias("detail")), "near_duplicates")
+
+
+def _alike(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough by their details."""
+    words = [(F.get(x["sketch"], F.lit(i)), F.get(y["sketch"], F.lit(i))) for i in range((1 << SKETCH_BITS) // 64)]
+    shared = reduce(add, (F.bit_count(a.bitwiseAND(b)) for a, b in words))
+    # Each bit that the other lacks stands for at least one shingle that it lacks.
+    common = shared + F.least(x["n"] - x["filled"], y["n"] - y["filled"])
+    return common * (100 + percent) >= (x["n"] + y["n"]) * percent
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the distinct pairs (a, b) of sets, those that are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    about = sets.where(F.col("parts").isNotNull()).select("set", "n", "parts").join(ends, "set", "left_semi").dropDuplicates(["set"])
-    a = about.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
-    b = about.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
-    common = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    likely = pairs.join(a, "a").join(b, "b").where(common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-    likely = saved(likely.select("a", "b", "n_a", "n_b"), "near_duplicates")
+    a, b = [sketches.select(F.col("id").alias(end), F.col("detail").alias(f"about_{end}")) for end in "ab"]
+    likely = pairs.join(a, "a").join(b, "b").where(_alike(F.col("about_a"), F.col("about_b"), percent))
+    likely = likely.select("a", "b", F.col("about_a.n").alias("n_a"), F.col("about_b.n").alias("n_b"))
+    likely = saved(likely, "near_duplicates")
     wanted = likely.select(F.col("a").alias("set")).unionByName(likely.select(F.col("b").alias("set"))).distinct()
     whole = saved(_whole_sets(texts, wanted, size), "near_duplicates")
     both = likely.join(whole.select(F.col("set").alias("a"), F.col("shingles").alias("in_a")), "a").join(whole.select(F.col("set").alias("b"), F.col("shingles").alias("in_b")), "b")
@@ -169,7 +188,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     places = sets.where(F.col("first").isNotNull()).select("set", "n", F.posexplode("first").alias("at", "shingle"))
     places = places.select(F.col("shingle").alias("bucket"), F.col("set").alias("id"), _place(F.col("at"), F.col("n")).alias("about"))
-    groups = linked_groups(places, lambda x, y: _may_match(x, y, percent), lambda pairs: _verified(pairs, sets, texts, size, percent))
+    sketches = _sketches(sets)
+    groups = linked_groups(
+        places,
+        lambda x, y: _may_match(x, y, percent),
+        lambda pairs: _verified(pairs, sketches, texts, size, percent),
+        sketches,
+        lambda x, y: _alike(x, y, percent),
+    )
     rows = sets.select("doc_id", "n", "set").join(groups.withColumnRenamed("id", "set"), "set", "left")
     rows = rows.withColumn("group", F.coalesce("component", "set"))
     names = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("name"))
