@@ -44,6 +44,15 @@ def test_odd_rows_and_empty_table(spark):
     assert hard_negatives(table.limit(0), "vec_id = 0").count() == 0
 
 
+def test_scores_beyond_the_range_of_exact_doubles(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, i % 3, [int(x) for x in draw.integers(10**8, 10**9, 5)]) for i in range(80)]
+    # A made-up pair whose scores differ by one in 10^18.
+    rows += [(80, 1, [10**9, 1, 0, 0, 0]), (81, 1, [10**9, 0, 0, 0, 0]), (82, 2, [10**9, 0, 0, 0, 0]), (83, 2, [10**9, 1, 0, 0, 0]), (84, 2, [10**9, 2, 0, 0, 0])]
+    table = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
+    assert sorted(map(tuple, hard_negatives(table, "vec_id % 10 = 0").collect())) == expected(rows)
+
+
 def test_boxes_outside_the_range_are_not_opened():
     draw = np.random.default_rng(2)
     centres = draw.integers(-1000, 1000, (20, 8)).astype(float)
