@@ -72,3 +72,10 @@ def test_report_recommends_unrated_distinct(spark, sf001, rated):
         for t in (r.rec_1, r.rec_2, r.rec_3, r.rec_4, r.rec_5):
             if t in by_user.get(r.user_id, set()):
                 assert t in dup_titles
+
+
+def test_a_fitted_model_is_read_from_files(spark):
+    cells = spark.range(200).selectExpr("cast(id % 20 as int) u", "cast(id div 20 as int) i", "(id * 7 % 10) / 10.0D value")
+    model = RM.fit_als(cells, 2, 0.1, max_iter=3)
+    assert model.als.userFactors.inputFiles() and model.als.itemFactors.inputFiles()
+    assert model.als.userFactors.count() == 20 and model.als.itemFactors.count() == 10
