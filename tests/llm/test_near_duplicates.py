@@ -3,7 +3,8 @@
 import random
 import re
 
-from fieldwork.llm.components import connected_components
+from fieldwork.llm import near_duplicates
+from fieldwork.llm.components import connected_components, linked_groups
 from fieldwork.llm.near_duplicates import near_duplicate_groups
 
 
@@ -72,3 +73,18 @@ def test_components_of_chains_and_stars(spark):
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     known = [e for e in edges if None not in e and e[0] != e[1]]
     assert found == groups_of({x for e in known for x in e}, known)
+
+
+def test_shingles_are_joined_in_parts_that_share_none(spark, monkeypatch):
+    parts = []
+
+    def watched(places, *rest):
+        parts.extend({r.bucket for r in place.collect()} for place in places)
+        return linked_groups(places, *rest)
+
+    monkeypatch.setattr(near_duplicates, "linked_groups", watched)
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicate_groups(docs).where("doc_id <> component_id").count() == 0
+    assert sum(map(len, parts)) == len(set().union(*parts)) > 0
+    assert max(map(len, parts)) < sum(map(len, parts)) * 0.6
