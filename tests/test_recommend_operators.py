@@ -3,11 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fieldwork.models.foldin import fold_in
 from fieldwork.operators.joins import is_small
-from fieldwork.operators.recommend import top_n_unseen
+from fieldwork.operators.recommend import _scorer, top_n_unseen
 from fieldwork.operators.similarity import similar_movies
 
 
@@ -34,6 +35,15 @@ def test_best_unrated_movies_for_every_block_size(spark, users_per_block, items_
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_later_blocks_have_to_beat_earlier_ones():
+    # One block of two made-up users meets three blocks of movies; all scores of user 8 are equal.
+    users = {"user_block": 0, "user_ids": [7, 8], "user_factors": [1.0, 0.0], "n_seen": [1, 0], "seen": [12]}
+    blocks = [([10, 11], [1.0, 5.0]), ([12, 13], [9.0, 5.0]), ([2, 3], [5.0, 6.0])]
+    batch = pd.DataFrame([users | {"item_ids": ids, "item_factors": factors} for ids, factors in blocks])
+    rows = pd.concat(_scorer(2)(iter([batch[:1], batch[1:]])))
+    assert rows.values.tolist() == [[7, 3, 6.0], [7, 13, 5.0], [8, 13, 0.0], [8, 12, 0.0]]
+
+
 @pytest.mark.parametrize("at_once", [1, 7, 256])
 def test_folded_users_solve_their_equations(spark, at_once):
     items = np.random.default_rng(4).normal(size=(60, 4))
