@@ -8,6 +8,7 @@ import pytest
 
 from fieldwork.models.foldin import fold_in
 from fieldwork.operators.joins import is_small
+from fieldwork.operators.ratings import unseen_items
 from fieldwork.operators.recommend import _scorer, top_n_unseen
 from fieldwork.operators.similarity import similar_movies
 
@@ -35,6 +36,17 @@ def test_best_unrated_movies_for_every_block_size(spark, users_per_block, items_
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("movies_per_block", [4096, 7])
+def test_unseen_pairs_are_not_shuffled(spark, movies_per_block):
+    cells = made_up_ratings()
+    rated = spark.createDataFrame(cells, "user_id long, movie_id long, value double")
+    pairs = unseen_items(spark.range(30).toDF("user_id"), spark.range(60).toDF("movie_id"), rated, movies_per_block)
+    seen = {(u, m) for u, m, _ in cells}
+    assert sorted(map(tuple, pairs.collect())) == [(u, m) for u in range(30) for m in range(60) if (u, m) not in seen]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline" in plan and "LeftAnti" not in plan
+
+
 def test_later_blocks_have_to_beat_earlier_ones():
     # One block of two made-up users meets three blocks of movies; all scores of user 8 are equal.
     users = {"user_block": 0, "user_ids": [7, 8], "user_factors": [1.0, 0.0], "n_seen": [1, 0], "seen": [12]}
